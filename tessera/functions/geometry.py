@@ -134,6 +134,15 @@ def segments_meet(a: Column, b: Column) -> Column:
     return boxes_meet(a, b) & (proper | touch)
 
 
+def segments_cross(a: Column, b: Column) -> Column:
+    """Segments cross at one point interior to both (no touching, no overlap)."""
+    d1 = orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x1"], a["y1"])
+    d2 = orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x2"], a["y2"])
+    d3 = orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"])
+    d4 = orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x2"], b["y2"])
+    return boxes_meet(a, b) & _opposite(d1, d2) & _opposite(d3, d4)
+
+
 def point_segment_dist2(px: Column, py: Column, e: Column) -> Column:
     """Squared distance from a point to a closed segment."""
     dx = e["x2"] - e["x1"]

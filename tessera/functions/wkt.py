@@ -168,6 +168,6 @@ def fence(c: Column) -> Column:
     Catalyst pushes a filter through a projection by inlining the projected expression,
     which for parse and distance kernels would evaluate the whole kernel twice (once in
     the filter, once in the projection).  A projection holding a non-deterministic
-    expression is never inlined, and ``rand() >= 0`` is always true.
+    expression is never inlined, and a partition id is never negative.
     """
-    return F.when(F.rand(17) >= 0.0, c)
+    return F.when(F.spark_partition_id() >= 0, c)
