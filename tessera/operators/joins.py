@@ -143,16 +143,27 @@ def knn_join(
     if k < 1:
         raise ValueError("k must be >= 1")
     spark = queries.sparkSession
-    ext = (
-        queries.select("g.xmin", "g.ymin", "g.xmax", "g.ymax")
-        .unionByName(targets.select("g.xmin", "g.ymin", "g.xmax", "g.ymax"))
-        .agg(F.min("xmin"), F.min("ymin"), F.max("xmax"), F.max("ymax"))
-        .first()
+    # Parse and pack both sides once; every round then reads the materialised shapes.
+    queries = cut_lineage(queries.select("id", "g"))
+    targets = cut_lineage(targets.select("id", "g"))
+    boxes = queries.select("g.xmin", "g.ymin", "g.xmax", "g.ymax", F.lit(0).alias("t")).unionByName(
+        targets.select("g.xmin", "g.ymin", "g.xmax", "g.ymax", F.lit(1).alias("t"))
     )
-    if ext is None or ext[0] is None:
+    ext = boxes.agg(
+        F.min("xmin"), F.min("ymin"), F.max("xmax"), F.max("ymax"), F.sum("t")
+    ).first()
+    if ext is None or ext[0] is None or not ext[4]:
         return spark.createDataFrame([], "q_id bigint, rank int, t_id bigint, dist2 double")
     span = max(ext[2] - ext[0], ext[3] - ext[1], 1e-9) * 1.5
-    r = float(start_radius) if start_radius else max(side, span / 4096.0)
+    n_targets = int(ext[4])
+    if start_radius:
+        r = float(start_radius)
+    elif n_targets <= k:
+        r = span
+    else:
+        # Radius holding about k targets if they were spread evenly over the extent.
+        area = max((ext[2] - ext[0]) * (ext[3] - ext[1]), 1e-12)
+        r = max((k * area / (3.14159 * n_targets)) ** 0.5, span / 65536.0)
     w = Window.partitionBy("l_id").orderBy("dist2", "r_id")
     done_parts = []
     pending = queries.select("id", "g")

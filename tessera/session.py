@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -46,9 +47,16 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder and return the re-read plan."""
+    """Materialise ``df`` into the reliable checkpoint folder and return the re-read plan.
+
+    The frame is persisted first so that the checkpoint write does not compute it a
+    second time; the cached copy is dropped once the checkpoint files exist.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
