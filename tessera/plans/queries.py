@@ -8,10 +8,13 @@ from ``data_dir`` and returns a lazy DataFrame; nothing is collected.  The loade
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import joins, ranges
+from tessera.functions import geometry as G
+from tessera.operators import joins, ranges, tiles
+from tessera.operators.grid import candidate_pairs
+from tessera.operators.tracks import daily_distance, utc_day
 from tessera.session import table
 from tessera.sources import layers as L
 
@@ -328,3 +331,198 @@ def zorder_codes(spark, data_dir, bits: int = 16):
     pois = current_pois(spark, data_dir)
     return ranges.zorder(pois, "poi_id", bits)
 
+
+
+# ----------------------------------------------------------------------------- rectangles
+
+
+def _rect_boxes(spark, data_dir):
+    return L.box_shapes(rect_lines(spark, data_dir), "rect_id")
+
+
+def _count_per(pairs: DataFrame, key: str, out_key: str, name: str) -> DataFrame:
+    return pairs.groupBy(F.col(key).alias(out_key)).agg(F.count(F.lit(1)).cast("bigint").alias(name))
+
+
+def join_point_rect(spark, data_dir):
+    # For a point against a closed box, extents meeting is the exact test.
+    pairs = candidate_pairs(poi_shapes(spark, data_dir), _rect_boxes(spark, data_dir))
+    return _count_per(pairs, "l_id", "poi_id", "n_rects")
+
+
+def join_line_rect(spark, data_dir):
+    pairs = joins.intersects_join(road_shapes(spark, data_dir), _rect_boxes(spark, data_dir), "line", "polygon")
+    return _count_per(pairs, "l_id", "road_id", "n_rects")
+
+
+def rects_parks_join_job(spark, data_dir):
+    pairs = joins.intersects_join(_rect_boxes(spark, data_dir), park_shapes(spark, data_dir), "polygon", "polygon")
+    return _count_per(pairs, "r_id", "park_id", "n_rects")
+
+
+def join_rect_rect(spark, data_dir):
+    rects = rect_lines(spark, data_dir).groupBy("xmin", "ymin", "xmax", "ymax").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_copies"), F.min("rect_id").alias("rid")
+    )
+    boxes = ranges.extent_boxes(rects, "rid")
+    # Closed boxes meet exactly when their extents overlap; each unordered pair of
+    # distinct rectangles is kept once and counted for both of its rectangles.
+    pairs = candidate_pairs(boxes, boxes).where(F.col("l_id") < F.col("r_id"))
+    ends = pairs.select(F.col("l_g").alias("b")).unionByName(pairs.select(F.col("r_g").alias("b")))
+    meeting = ends.groupBy(
+        F.col("b.xmin").alias("xmin"), F.col("b.ymin").alias("ymin"), F.col("b.xmax").alias("xmax"), F.col("b.ymax").alias("ymax")
+    ).agg(F.count(F.lit(1)).alias("_m"))
+    return rects.join(meeting, ["xmin", "ymin", "xmax", "ymax"], "left").select(
+        "xmin", "ymin", "xmax", "ymax", "n_copies", F.coalesce(F.col("_m"), F.lit(0)).cast("bigint").alias("n_meeting")
+    )
+
+
+# ----------------------------------------------------------------------------- pairs and probes
+
+
+def poi_distance_join(spark, data_dir, d: float = 0.0005):
+    if d < 0:
+        raise ValueError("distance must be >= 0")
+    pts = current_pois(spark, data_dir).select(
+        F.col("poi_id").alias("id"), F.struct(F.col("x").alias("xmin"), F.col("y").alias("ymin"),
+                                              F.col("x").alias("xmax"), F.col("y").alias("ymax")).alias("g")
+    )
+    cand = candidate_pairs(pts, pts, margin=float(d)).where(F.col("l_id") < F.col("r_id"))
+    d2 = (F.col("l_g.xmin") - F.col("r_g.xmin")) ** 2 + (F.col("l_g.ymin") - F.col("r_g.ymin")) ** 2
+    return cand.select(F.col("l_id").alias("left_id"), F.col("r_id").alias("right_id"), d2.alias("dist2")).where(
+        F.col("dist2") <= F.lit(float(d) * float(d))
+    )
+
+
+def cell_candidate_pairs(spark, data_dir, side: float = 0.25):
+    """Park and road pairs sharing a grid cell of ``side`` degrees, each pair once.
+
+    Both layers are exploded to the cells their extents span; a pair is kept only in
+    the lower-left cell of the overlap of its two cell ranges, so no ``distinct`` is needed.
+    """
+    def cells(df, id_col, tag):
+        ix0 = F.floor((F.col("xmin") + 180.0) / side)
+        ix1 = F.floor((F.col("xmax") + 180.0) / side)
+        iy0 = F.floor((F.col("ymin") + 90.0) / side)
+        iy1 = F.floor((F.col("ymax") + 90.0) / side)
+        out = df.select(F.col(id_col).alias(f"{tag}_id"), ix0.alias(f"{tag}_x0"), iy0.alias(f"{tag}_y0"),
+                        ix1.alias(f"{tag}_x1"), iy1.alias(f"{tag}_y1"))
+        return out.withColumn("cx", F.explode(F.sequence(f"{tag}_x0", f"{tag}_x1"))).withColumn(
+            "cy", F.explode(F.sequence(f"{tag}_y0", f"{tag}_y1")))
+
+    p = cells(parks(spark, data_dir), "park_id", "p")
+    r = cells(roads(spark, data_dir), "road_id", "r")
+    j = p.join(r, ["cx", "cy"])
+    first = (F.col("cx") == F.greatest("p_x0", "r_x0")) & (F.col("cy") == F.greatest("p_y0", "r_y0"))
+    return j.where(first).select(F.col("p_id").alias("park_id"), F.col("r_id").alias("road_id"))
+
+
+def park_probe_job(spark, data_dir, probe: str = "POINT (8.5 53.2)"):
+    checked = L.load_pois(spark.createDataFrame(
+        [(0, probe, None, None, None)], "poi_id long, wkt string, category string, name string, updated_at timestamp"
+    ))
+    got = checked.accepted.select("x", "y").first()
+    if got is None:
+        why = checked.rejected.select("reason").first()
+        raise ValueError(f"probe point not accepted: {why[0] if why else 'unknown'}")
+    px, py = float(got[0]), float(got[1])
+    pk = parks(spark, data_dir).where(
+        (F.col("xmin") <= px) & (F.col("xmax") >= px) & (F.col("ymin") <= py) & (F.col("ymax") >= py)
+    )
+    return pk.where(G.point_in_interior(F.col("pedges"), F.lit(px), F.lit(py))).select("park_id")
+
+
+def min_distance_pairs(spark, data_dir, margin: float = 0.05):
+    if margin < 0:
+        raise ValueError("margin must be >= 0")
+    # Both extents grown by ``margin`` overlap exactly when one grown by 2*margin meets the other.
+    cand = candidate_pairs(park_shapes(spark, data_dir), lake_shapes(spark, data_dir), margin=2.0 * margin)
+    return cand.select(
+        F.col("l_id").alias("park_id"), F.col("r_id").alias("lake_id"),
+        joins.dist2(F.col("l_g"), F.col("r_g"), "polygon", "polygon").alias("dist2"),
+    )
+
+
+def poi_density_per_park(spark, data_dir):
+    counts = parks_pois_join_job(spark, data_dir).groupBy("park_id").agg(F.count(F.lit(1)).alias("_n"))
+    pk = parks(spark, data_dir).select("park_id", "area")
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
+    return pk.join(counts, "park_id", "left").select("park_id", "area", n.alias("n_pois"), (n / F.col("area")).alias("density"))
+
+
+# ----------------------------------------------------------------------------- tiles
+
+
+def fixed_tiles(spark, data_dir, n: int = 32):
+    frame = tiles.frame_values(joint_extent(spark, data_dir))
+    boxes = parks(spark, data_dir).select("xmin", "ymin", "xmax", "ymax").unionByName(
+        lakes(spark, data_dir).select("xmin", "ymin", "xmax", "ymax"))
+    return tiles.tile_counts(spark, boxes, frame, n)
+
+
+def assign_tiles(spark, data_dir, n: int = 32):
+    frame = tiles.frame_values(joint_extent(spark, data_dir))
+    return tiles.assign_to_tiles(lakes(spark, data_dir).select("lake_id", "xmin", "ymin", "xmax", "ymax"), "lake_id", frame, n)
+
+
+# ----------------------------------------------------------------------------- fixes
+
+
+def _fixes(spark, data_dir):
+    return L.distinct_fixes(table(spark, data_dir, "gps_points"))
+
+
+def window_fix_counts(spark, data_dir):
+    fixes = _fixes(spark, data_dir).select(
+        "point_id", "device_id", "lon", "lat", utc_day(F.col("observed_at")).alias("day"))
+    boxes = ranges.point_boxes(fixes, "point_id", "lon", "lat", extra=["device_id", "day"])
+    inside = ranges.windows_containing(_windows(spark, data_dir), boxes)
+    return inside.groupBy("window_id", "day").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_fixes"), F.countDistinct("device_id").cast("bigint").alias("n_devices")
+    )
+
+
+def hot_cell_report(spark, data_dir, side: float = 0.1, top: int = 20):
+    fixes = _fixes(spark, data_dir)
+    cells = fixes.select(
+        F.floor((F.col("lon") + 180.0) / side).alias("ix"), F.floor((F.col("lat") + 90.0) / side).alias("iy"), "device_id")
+    # Per-cell distinct devices: (cell, device) first, so a hot cell is pre-combined map-side.
+    per_dev = cells.groupBy("ix", "iy", "device_id").agg(F.count(F.lit(1)).alias("_k"))
+    per_cell = per_dev.groupBy("ix", "iy").agg(
+        F.sum("_k").cast("bigint").alias("n_fixes"), F.count(F.lit(1)).cast("bigint").alias("n_devices"))
+    best = per_cell.orderBy(F.desc("n_fixes"), "ix", "iy").limit(top)
+    total = fixes.agg(F.count(F.lit(1)).alias("_all"))
+    ranked = best.crossJoin(F.broadcast(total)).withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.desc("n_fixes"), "ix", "iy")).cast("int"))
+    return ranked.select("rank", F.col("ix").cast("bigint").alias("ix"), F.col("iy").cast("bigint").alias("iy"),
+                         "n_fixes", "n_devices", (F.col("n_fixes") / F.col("_all")).alias("share"))
+
+
+def device_daily_distance(spark, data_dir):
+    return daily_distance(_fixes(spark, data_dir))
+
+
+def layer_quality_report(spark, data_dir):
+    raw = {n: table(spark, data_dir, n) for n in ("gps_points", "pois", "roads", "parks", "lakes", "rect_lines")}
+    accepted = {
+        "gps_points": L.load_gps_points(raw["gps_points"]).accepted,
+        "pois": L.load_pois(raw["pois"]).accepted,
+        "roads": L.load_roads(raw["roads"]).accepted,
+        "parks": L.load_parks(raw["parks"]).accepted,
+        "lakes": L.load_lakes(raw["lakes"]).accepted,
+        "rect_lines": L.load_rect_lines(raw["rect_lines"]).accepted,
+    }
+    parts = []
+    for name, df in raw.items():
+        # Repeats: rows per distinct full row minus one, summed (a partial aggregate).
+        reps = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c")).agg(
+            F.count(F.lit(1)).alias("_d"), F.sum("_c").alias("_n"))
+        acc = accepted[name].agg(F.count(F.lit(1)).alias("_a"))
+        parts.append(reps.crossJoin(acc).select(
+            F.lit(name).alias("layer"),
+            F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n_input"),
+            F.col("_a").cast("bigint").alias("n_accepted"),
+            (F.coalesce(F.col("_n"), F.lit(0)) - F.col("_a")).cast("bigint").alias("n_rejected"),
+            (F.coalesce(F.col("_n"), F.lit(0)) - F.col("_d")).cast("bigint").alias("n_repeated"),
+        ))
+    return ranges.union_all(parts)
