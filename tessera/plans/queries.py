@@ -526,3 +526,84 @@ def layer_quality_report(spark, data_dir):
             (F.coalesce(F.col("_n"), F.lit(0)) - F.col("_d")).cast("bigint").alias("n_repeated"),
         ))
     return ranges.union_all(parts)
+
+
+# ----------------------------------------------------------------------------- history and estimates
+
+
+def poi_moves(spark, data_dir):
+    """Pois whose first and latest valid versions differ in time: how far they moved."""
+    acc = load_pois(spark, data_dir)
+    v = F.struct("updated_at", "x", "y", "name")
+    per = acc.groupBy("poi_id").agg(
+        F.countDistinct("updated_at").alias("n_versions"), F.min(v).alias("a"), F.max(v).alias("b")
+    ).where(F.col("n_versions") >= 2)
+    return per.select(
+        "poi_id", F.col("n_versions").cast("bigint").alias("n_versions"),
+        F.col("a.updated_at").alias("first_at"), F.col("b.updated_at").alias("last_at"),
+        ((F.col("b.x") - F.col("a.x")) ** 2 + (F.col("b.y") - F.col("a.y")) ** 2).alias("moved_dist2"),
+        (~F.col("a.name").eqNullSafe(F.col("b.name"))).alias("renamed"),
+    )
+
+
+def approx_devices_per_cell(spark, data_dir, rsd: float = 0.01):
+    """Distinct devices per one-degree cell by HyperLogLog++ sketches (mergeable, map-side)."""
+    fixes = load_gps_points(spark, data_dir)
+    return fixes.groupBy(
+        F.floor(F.col("lon") + 180.0).alias("ix"), F.floor(F.col("lat") + 90.0).alias("iy")
+    ).agg(F.approx_count_distinct("device_id", rsd).cast("bigint").alias("n_devices_est"))
+
+
+def approx_delay_quantiles(spark, data_dir, accuracy: int = 10_000):
+    """Median, 95th and 99th percentile of arrival delay (seconds) per UTC day, by quantile sketches."""
+    fixes = _fixes(spark, data_dir)
+    delay = (F.unix_micros("received_at") - F.unix_micros("observed_at")) / F.lit(1e6)
+    q = fixes.groupBy(utc_day(F.col("observed_at")).alias("day")).agg(
+        F.percentile_approx(delay, [0.5, 0.95, 0.99], accuracy).alias("q")
+    )
+    return q.select("day", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
+
+
+def approx_window_selectivity(spark, data_dir, fraction: float = 0.35, exact_below: int = 10_000, seed: int = 17):
+    """Selection percentage per window, estimated from a uniform sample of the current pois.
+
+    Small layers (fewer than ``exact_below`` rows) are answered exactly; the count is one
+    aggregate row.
+    """
+    pois = current_pois(spark, data_dir)
+    n = pois.count()
+    sample = pois if n < exact_below else pois.sample(fraction=fraction, seed=seed)
+    counts = ranges.window_counts(_windows(spark, data_dir), ranges.point_boxes(sample, "poi_id"))
+    return ranges.with_share(counts, sample).select("window_id", "selection_pct")
+
+
+def knn_pois_per_fix_window(spark, data_dir, window_id: int = 10, k: int = 5):
+    """For each fix inside one query window, its ``k`` nearest current pois."""
+    win = _windows(spark, data_dir).where(F.col("window_id") == window_id)
+    fixes = _fixes(spark, data_dir)
+    boxes = ranges.point_boxes(fixes, "point_id", "lon", "lat")
+    inside = ranges.windows_containing(win, boxes).select(F.col("id").alias("point_id"))
+    pts = L.point_shapes(fixes.join(inside, "point_id", "left_semi"), "point_id", "lon", "lat")
+    res = joins.knn_join(pts, poi_shapes(spark, data_dir), "point", "point", k)
+    return res.select(F.col("q_id").alias("point_id"), "rank", F.col("t_id").alias("poi_id"), "dist2")
+
+
+def park_visits(spark, data_dir):
+    """Runs of a device's consecutive fixes inside one park (gaps and islands).
+
+    Every fix gets its position in its device's time order; a (device, park) visit is a
+    run of positions without a gap.
+    """
+    fixes = _fixes(spark, data_dir)
+    seq = fixes.withColumn(
+        "pos", F.row_number().over(Window.partitionBy("device_id").orderBy("observed_at", "point_id"))
+    ).select("point_id", "device_id", "observed_at", "pos")
+    pts = L.point_shapes(fixes, "point_id", "lon", "lat")
+    pairs = joins.intersects_join(pts, park_shapes(spark, data_dir), "point", "polygon").select(
+        F.col("l_id").alias("point_id"), F.col("r_id").alias("park_id"))
+    hits = pairs.join(seq, "point_id")
+    run = F.col("pos") - F.row_number().over(Window.partitionBy("device_id", "park_id").orderBy("pos"))
+    return hits.withColumn("run", run).groupBy("device_id", "park_id", "run").agg(
+        F.min("observed_at").alias("start_at"), F.max("observed_at").alias("end_at"),
+        F.count(F.lit(1)).cast("bigint").alias("n_fixes"),
+    ).drop("run")
