@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 
 def frame_values(frame: DataFrame) -> tuple[float, float, float, float]:
     """The four bounds of a one-row frame (an aggregate, so one small row)."""
@@ -70,3 +72,49 @@ def tile_counts(spark: SparkSession, boxes: DataFrame, frame: tuple[float, float
     return tile_grid(spark, frame, n).join(counts, ["tx", "ty"], "left").select(
         "tx", "ty", "xmin", "ymin", "xmax", "ymax", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n_shapes")
     )
+
+
+def sort_tile_partitions(spark: SparkSession, shapes: DataFrame, s: int, accuracy: int = 10_000) -> DataFrame:
+    """Sort-tile partitions of the centres of ``shapes``' extents: ``s`` strips by x, each cut into ``s`` tiles by y.
+
+    Cut points are approximate quantiles (a mergeable sketch, no global sort): ``s - 1``
+    x cuts come to the driver, and the ``s - 1`` y cuts of each strip are one aggregate
+    row per strip, joined back as a table of ``s`` rows.  A centre on a cut belongs to
+    the lower strip or tile.  Returns ``tile_id, xmin, ymin, xmax, ymax, n_centres`` for
+    all ``s * s`` tiles; the tiles cover the joint extent without overlapping interiors.
+    """
+    if s < 1:
+        raise ValueError("s must be >= 1")
+    # The centres are read three times (extent, x cuts, placement): materialise them once.
+    pts = cut_lineage(shapes.select(
+        ((F.col("xmin") + F.col("xmax")) / 2).alias("cx"), ((F.col("ymin") + F.col("ymax")) / 2).alias("cy"),
+        "xmin", "ymin", "xmax", "ymax",
+    ))
+    x0, y0, x1, y1 = frame_values(pts.agg(
+        F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"), F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax")))
+    fracs = [i / s for i in range(1, s)]
+    xcuts = [float(v) for v in pts.approxQuantile("cx", fracs, 1.0 / accuracy)] if fracs else []
+    xcol = F.array(*[F.lit(v) for v in xcuts]) if xcuts else F.array().cast("array<double>")
+
+    def below(cuts, v):
+        return F.size(F.filter(cuts, lambda c: c < v))
+
+    placed = pts.select("cx", "cy", below(xcol, F.col("cx")).alias("strip"))
+    ycuts = (
+        placed.groupBy("strip").agg(F.percentile_approx("cy", fracs, accuracy).alias("ycuts"))
+        if fracs else placed.select("strip").distinct().withColumn("ycuts", F.array().cast("array<double>"))
+    )
+    counted = placed.join(F.broadcast(ycuts), "strip").select(
+        "strip", below(F.col("ycuts"), F.col("cy")).alias("tile")
+    ).groupBy("strip", "tile").agg(F.count(F.lit(1)).alias("_n"))
+    grid = spark.range(s * s).select((F.col("id") / s).cast("int").alias("strip"), (F.col("id") % s).cast("int").alias("tile"))
+    # Bounds: strip i spans x cut i-1 .. i; tile j spans the strip's y cut j-1 .. j; frame edges at the ends.
+    xs = F.array(F.lit(x0), *[F.lit(v) for v in xcuts], F.lit(x1))
+    ys = F.concat(F.array(F.lit(y0)), F.coalesce(F.col("ycuts"), F.array_repeat(F.lit(y1), s - 1)), F.array(F.lit(y1)))
+    out = grid.join(F.broadcast(ycuts), "strip", "left").join(counted, ["strip", "tile"], "left")
+    return out.select(
+        (F.col("strip").cast("bigint") * s + F.col("tile")).alias("tile_id"),
+        F.element_at(xs, F.col("strip") + 1).alias("xmin"), F.element_at(ys, F.col("tile") + 1).alias("ymin"),
+        F.element_at(xs, F.col("strip") + 2).alias("xmax"), F.element_at(ys, F.col("tile") + 2).alias("ymax"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n_centres"),
+    )

@@ -607,3 +607,8 @@ def park_visits(spark, data_dir):
         F.min("observed_at").alias("start_at"), F.max("observed_at").alias("end_at"),
         F.count(F.lit(1)).cast("bigint").alias("n_fixes"),
     ).drop("run")
+
+
+def sort_tiles(spark, data_dir, s: int = 32):
+    """Sort-tile partitions of park centres: about equal counts per tile, for partitioning a layer."""
+    return tiles.sort_tile_partitions(spark, parks(spark, data_dir).select("xmin", "ymin", "xmax", "ymax"), s)
