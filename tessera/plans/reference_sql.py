@@ -51,3 +51,10 @@ WITH cur AS ({CURRENT_POIS})
 SELECT a.poi_id AS left_id, b.poi_id AS right_id
 FROM cur a JOIN cur b ON a.x = b.x AND a.y = b.y AND a.poi_id < b.poi_id
 """
+
+POI_DISTANCE_PAIRS = f"""
+WITH cur AS ({CURRENT_POIS})
+SELECT a.poi_id AS left_id, b.poi_id AS right_id, (a.x - b.x) ^ 2 + (a.y - b.y) ^ 2 AS dist2
+FROM cur a JOIN cur b ON a.poi_id < b.poi_id
+WHERE (a.x - b.x) ^ 2 + (a.y - b.y) ^ 2 <= 0.0005 * 0.0005
+"""
