@@ -217,9 +217,9 @@ def point_shape_dist2(pedges: Column, is_polygon: bool, px: Column, py: Column)
 # --------------------------------------------------------------------------- shape vs shape
 
 
-def _edges_near(g: Column, other: Column, margin: float = 0.0) -> Column:
+def _edges_near(g: Column, other: Column, margin: float | Column = 0.0) -> Column:
     """Edges of ``g`` whose box meets the (grown) box of ``other``."""
-    m = F.lit(float(margin))
+    m = margin if isinstance(margin, Column) else F.lit(float(margin))
     return F.filter(
         F.flatten(g["pedges"]),
         lambda e: (F.least(e["x1"], e["x2"]) <= other["xmax"] + m)
@@ -263,7 +263,7 @@ def shapes_dist2(a: Column, b: Column, a_polygon: bool, b_polygon: bool) -> Colu
     return F.when(inside, F.lit(0.0)).otherwise(edge_min)
 
 
-def shapes_dist2_within(a: Column, b: Column, a_polygon: bool, b_polygon: bool, d: float) -> Column:
+def shapes_dist2_within(a: Column, b: Column, a_polygon: bool, b_polygon: bool, d: float | Column) -> Column:
     """``shapes_dist2`` restricted to edges within ``d`` of the other box.
 
     Exact whenever the true distance is at most ``d``: the closest pair of boundary

@@ -37,7 +37,7 @@ def meets(a: Column, b: Column, a_kind: str, b_kind: str) -> Column:
     return G.shapes_meet(a, b, _poly(a_kind), _poly(b_kind))
 
 
-def dist2(a: Column, b: Column, a_kind: str, b_kind: str, within: float | None = None) -> Column:
+def dist2(a: Column, b: Column, a_kind: str, b_kind: str, within: float | Column | None = None) -> Column:
     """Squared least distance of two closed shapes (0 when they meet).
 
     With ``within`` the value is exact whenever it is at most ``within**2`` and only
@@ -122,6 +122,35 @@ def self_intersects_join(shapes: DataFrame, kind: str, side: float = DEFAULT_SID
     )
 
 
+def _knn_round_pairs(
+    queries: DataFrame, targets: DataFrame, query_kind: str, target_kind: str, k: int, r: float, side: float
+) -> DataFrame:
+    """``(l_id, r_id, dist2)`` for targets within ``r`` that can still be among a query's ``k`` nearest.
+
+    The first vertices of two shapes give an upper bound of their distance and the gap
+    between their extents a lower bound.  With ``u`` the ``k``-th smallest upper bound of
+    a query, at least ``k`` targets lie within ``sqrt(u)``, so a target whose lower bound
+    exceeds ``u`` is strictly farther than the ``k``-th nearest and is dropped before
+    the exact test; the exact test itself only scans edges within ``sqrt(u)`` of the
+    other shape.  Every true ``k``-nearest target within ``r`` is kept with its exact
+    distance; any other kept value is at least the true distance.
+    """
+    cand = candidate_pairs(queries, targets, margin=float(r), side=side)
+    a, b = F.col("l_g"), F.col("r_g")
+    gx = F.greatest(F.lit(0.0), b["xmin"] - a["xmax"], a["xmin"] - b["xmax"])
+    gy = F.greatest(F.lit(0.0), b["ymin"] - a["ymax"], a["ymin"] - b["ymax"])
+    pa, pb = a["anchors"][0], b["anchors"][0]
+    upper = (pa["x"] - pb["x"]) ** 2 + (pa["y"] - pb["y"]) ** 2
+    per_query = Window.partitionBy("l_id")
+    scored = cand.withColumn("_lb", gx * gx + gy * gy).withColumn("_ub", upper)
+    scored = scored.withColumn("_rn", F.row_number().over(per_query.orderBy("_ub", "r_id")))
+    r2 = F.lit(float(r) * float(r))
+    bound = F.least(F.coalesce(F.max(F.when(F.col("_rn") == k, F.col("_ub"))).over(per_query), r2), r2)
+    kept = scored.withColumn("_bound", bound).where(F.col("_lb") <= F.col("_bound"))
+    d2 = dist2(a, b, query_kind, target_kind, F.sqrt(F.col("_bound")))
+    return kept.withColumn("dist2", fence(d2)).where(F.col("dist2") <= r2).select("l_id", "r_id", "dist2")
+
+
 def knn_join(
     queries: DataFrame,
     targets: DataFrame,
@@ -169,7 +198,7 @@ def knn_join(
     pending = queries.select("id", "g")
     while True:
         last = r >= span
-        pairs = distance_join(pending, targets, query_kind, target_kind, r, side=side)
+        pairs = _knn_round_pairs(pending, targets, query_kind, target_kind, k, r, side)
         ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
         counted = ranked.withColumn("n", F.max("rank").over(Window.partitionBy("l_id")))
         finished = counted if last else counted.where(F.col("n") >= k)

@@ -97,3 +97,24 @@ def test_segment_kernels(spark):
         G.point_segment_dist2(F.lit(0.0), F.lit(1.0), e(-1.0, 0.0, 1.0, 0.0)).alias("d2"),
     ).first()
     assert row.cross and row.touch and not row.apart and row.overlap and row.d2 == 1.0
+
+
+def test_knn_of_polygons_matches_box_gaps(spark):
+    # Closed boxes: the least distance is the gap between them, so brute force is exact.
+    # Large boxes make first-vertex distances loose bounds; nested boxes have distance 0.
+    a, a_rows = _boxes(spark, 60, 11, 0)
+    b, b_rows = _boxes(spark, 90, 12, 1000)
+    k = 4
+
+    def gap2(p, q):
+        gx = max(0.0, q[1] - p[3], p[1] - q[3])
+        gy = max(0.0, q[2] - p[4], p[2] - q[4])
+        return gx * gx + gy * gy
+
+    got = {(r.q_id, r.rank): (r.t_id, r.dist2) for r in joins.knn_join(a, b, "polygon", "polygon", k).collect()}
+    assert len(got) == len(a_rows) * k
+    for p in a_rows:
+        ranked = sorted((gap2(p, q), q[0]) for q in b_rows)[:k]
+        for i, (dd, tid) in enumerate(ranked, start=1):
+            got_id, got_d = got[(p[0], i)]
+            assert (got_id, round(got_d, 9)) == (tid, round(dd, 9))
