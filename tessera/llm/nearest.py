@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by inner product, with multiprobe p-stable hashing.
 
-Vectors are lifted onto a sphere, so that the largest inner product becomes the smallest distance,
-and hashed by a few Gaussian projections cut into intervals.  A query's neighbour at a given
-distance falls into each bucket with a probability that follows from the projections; buckets are
-visited in that order until the neighbour has been met with the wanted chance.  Vectors and queries
+Vectors are hashed by a few Gaussian projections, each cut into intervals.  A neighbour with a given
+inner product lies around a point on the query's own line, at a distance that follows from the
+product, so its projections are spread normally around those of that point.  This gives the chance
+of each bucket to hold it; buckets are visited in that order until the neighbour has been met with
+the wanted chance.  Vectors and queries
 travel in blocks by bucket, each pair of blocks is one matrix product, and what the tables find is
 merged and ranked by the exact measure.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.sampling import bounded_sample
 
-#: Width of a projection's intervals, in radii of the sphere.
+#: Width of a projection's intervals, in lengths of the longest vector.
 WIDTH = 1.5
 #: Intervals looked at on either side of a query's own.
 _REACH = 4
@@ -35,10 +36,10 @@ _erf = np.vectorize(erf, otypes=[float])
 class Buckets:
     """The hash tables: what they are drawn from, and which buckets hold or may hold a vector."""
 
-    def __init__(self, size: int, radius: float, tables: int, projections: int, seed: int = 17):
+    def __init__(self, size: int, longest: float, tables: int, projections: int, seed: int = 17):
         rng = np.random.default_rng(seed)
-        self.size, self.radius, self.tables = size, radius, tables
-        self._lines = rng.standard_normal((tables, size + 1, projections)) / (WIDTH * radius)
+        self.size, self.tables, self._longest = size, tables, longest
+        self._lines = rng.standard_normal((tables, size, projections)) / (WIDTH * longest)
         self._shifts = rng.random((tables, projections))
         self._keys = rng.integers(1, 1 << 62, projections) | 1
 
@@ -47,14 +48,17 @@ class Buckets:
 
     def of(self, table: int, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector."""
-        lift = np.sqrt(np.maximum(0, self.radius**2 - (vectors**2).sum(axis=1)))
-        at = vectors @ self._lines[table, :-1] + lift[:, None] * self._lines[table, -1] + self._shifts[table]
-        return self._place(table, np.floor(at))
-
-    def around(self, table: int, query: np.ndarray, distance: float, chance: float) -> np.ndarray:
-        """Buckets that hold a neighbour at the distance with the given chance, likeliest first."""
-        at = (query * (self.radius / np.linalg.norm(query))) @ self._lines[table, :-1] + self._shifts[table]
-        own, spread = np.floor(at), max(distance, 1e-9) / (WIDTH * self.radius)
+        return self._place(table, np.floor(vectors @ self._lines[table] + self._shifts[table]))
+
+    def around(self, table: int, query: np.ndarray, product: float, chance: float) -> np.ndarray:
+        """Buckets that hold, with the given chance, a neighbour of a query of length 1, likeliest first.
+
+        The neighbour's inner product with the query is ``product`` or more.
+        """
+        product = max(product, 0.0)
+        at = query * product @ self._lines[table] + self._shifts[table]
+        spread = max(1 - (product / self._longest) ** 2, 1e-12) ** 0.5 / WIDTH
+        own = np.floor(at)
         edges = own[:, None] + np.arange(-_REACH, _REACH + 2) - at[:, None]
         below = (1 + _erf(edges / (spread * sqrt(2)))) / 2
         odds, cells = np.ones(1), np.zeros((1, 0), np.int64)
@@ -115,8 +119,8 @@ def nearest_vectors(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the vectors
     as they are, in double precision; ties go to the smaller id.  A query never finds its own id.
     Vectors that are null or zero, hold null or non-finite components, or are shorter than the
-    longest take no part, nor do null ids.  ``sample_rows`` vectors, picked by a hash of the id, tell how far a query's
-    neighbours lie; each of the ``tables`` then finds such a neighbour with the given ``chance``, so
+    longest take no part, nor do null ids.  ``sample_rows`` vectors, picked by a hash of the id, tell how near
+    a query's neighbours come; each of the ``tables`` then finds such a neighbour with the given ``chance``, so
     the two together find about 98 of 100, and nearer ones more surely.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
@@ -124,14 +128,14 @@ def nearest_vectors(
         F.col("id").isNotNull() & F.col(vector).isNotNull() & finite & F.exists(vector, lambda x: x != 0)
     )
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
-    size, radius, rows = usable.agg(F.max(F.size("vector")), F.max(norm), F.count("*")).first()
+    size, longest, rows = usable.agg(F.max(F.size("vector")), F.max(norm), F.count("*")).first()
     if not rows:
         return df.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     usable = usable.where(F.size("vector") == size)
     sample = bounded_sample(usable.withColumn("_all", F.lit(0)), "_all", sample_rows, F.xxhash64("id", F.lit(13)))
     near = np.array([r["vector"] for r in sample], float)
     place = min(len(near), max(1, round(k * len(near) / rows)) + 1)
-    buckets = Buckets(size, radius, tables, max(2, round(np.log2(rows) / 4)))
+    buckets = Buckets(size, longest, tables, max(2, round(np.log2(rows) / 4)))
     shared = df.sparkSession.sparkContext.broadcast((buckets, near))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,10 +152,10 @@ def nearest_vectors(
             ids, vectors = batch.column(0).to_numpy(), _matrix(batch.column(1), buckets.size)
             if not len(ids):
                 continue
-            close = np.partition(vectors @ near.T, -place, axis=1)[:, -place] / np.linalg.norm(vectors, axis=1)
-            reach = np.sqrt(np.maximum(0, 2 * buckets.radius * (buckets.radius - close)))
+            units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+            close = np.partition(units @ near.T, -place, axis=1)[:, -place]
             for table in range(buckets.tables):
-                seen = [buckets.around(table, q, d, chance) for q, d in zip(vectors, reach, strict=True)]
+                seen = [buckets.around(table, q, d, chance) for q, d in zip(units, close, strict=True)]
                 rows = np.repeat(np.arange(len(ids)), list(map(len, seen)))
                 yield _packed(ids, vectors, np.concatenate(seen), rows)
 
