@@ -39,25 +39,23 @@ _NAMES = {
 }
 _WORDS = re.compile(r"[a-z]+").findall
 
-#: Words and link density of a block, of the block before and of the one after; its area (1 article,
-#: -1 surroundings, 0 unmarked); and whether it is part of the main text.
-EXAMPLES = [
-    # Marked areas settle it, however short or full of links a block is.
-    (60, 0.0, 40, 0.0, 55, 0.0, 1, True), (1, 0.0, 80, 0.0, 70, 0.0, 1, True), (9, 0.0, 0, 0.0, 90, 0.0, 1, True),
-    (3, 1.0, 30, 0.0, 25, 0.0, 1, True), (12, 0.5, 50, 0.1, 0, 0.0, 1, True), (2, 0.0, 1, 1.0, 3, 0.0, 1, True),
-    (60, 0.0, 40, 0.0, 55, 0.0, -1, False), (25, 0.0, 6, 1.0, 12, 0.0, -1, False), (1, 1.0, 1, 1.0, 1, 1.0, -1, False),
-    (90, 0.0, 70, 0.0, 0, 0.0, -1, False), (14, 0.2, 200, 0.0, 0, 0.0, -1, False), (8, 0.0, 0, 0.0, 30, 0.0, -1, False),
-    # Unmarked pages: long blocks with few links are text, and so are short ones between them.
-    (45, 0.0, 50, 0.0, 60, 0.0, 0, True), (120, 0.1, 0, 0.0, 80, 0.0, 0, True), (35, 0.05, 5, 0.0, 40, 0.0, 0, True),
-    (22, 0.0, 30, 0.0, 4, 1.0, 0, True), (18, 0.2, 60, 0.0, 45, 0.1, 0, True), (30, 0.0, 2, 1.0, 3, 1.0, 0, True),
-    (6, 0.0, 70, 0.0, 65, 0.0, 0, True), (3, 0.0, 40, 0.0, 90, 0.0, 0, True), (8, 0.0, 3, 1.0, 75, 0.0, 0, True),
-    (7, 0.0, 0, 0.0, 50, 0.0, 0, True), (11, 0.0, 35, 0.0, 28, 0.0, 0, True), (200, 0.0, 0, 0.0, 0, 0.0, 0, True),
+#: Words and link density of a block, of the block before and of the one after, on a page without
+#: marked areas; and whether the block is part of the main text.
+UNMARKED = [
+    # Long blocks with few links are text, and so are short ones between them.
+    (45, 0.0, 50, 0.0, 60, 0.0, True), (120, 0.1, 0, 0.0, 80, 0.0, True), (35, 0.05, 5, 0.0, 40, 0.0, True),
+    (22, 0.0, 30, 0.0, 4, 1.0, True), (18, 0.2, 60, 0.0, 45, 0.1, True), (30, 0.0, 2, 1.0, 3, 1.0, True),
+    (6, 0.0, 70, 0.0, 65, 0.0, True), (3, 0.0, 40, 0.0, 90, 0.0, True), (8, 0.0, 3, 1.0, 75, 0.0, True),
+    (7, 0.0, 0, 0.0, 50, 0.0, True), (11, 0.0, 35, 0.0, 28, 0.0, True), (200, 0.0, 0, 0.0, 0, 0.0, True),
     # Links, and short blocks away from text, are not.
-    (1, 1.0, 1, 1.0, 1, 1.0, 0, False), (4, 1.0, 60, 0.0, 3, 1.0, 0, False), (6, 0.8, 2, 1.0, 40, 0.0, 0, False),
-    (25, 0.9, 4, 1.0, 5, 1.0, 0, False), (40, 0.8, 30, 0.9, 0, 0.0, 0, False), (5, 0.0, 3, 1.0, 4, 1.0, 0, False),
-    (9, 0.0, 80, 0.0, 2, 1.0, 0, False), (7, 0.1, 0, 0.0, 5, 0.9, 0, False), (10, 0.0, 45, 0.0, 0, 0.0, 0, False),
-    (4, 0.0, 8, 0.0, 6, 0.0, 0, False), (12, 0.6, 50, 0.0, 55, 0.0, 0, False), (2, 0.0, 0, 0.0, 1, 1.0, 0, False),
+    (1, 1.0, 1, 1.0, 1, 1.0, False), (4, 1.0, 60, 0.0, 3, 1.0, False), (6, 0.8, 2, 1.0, 40, 0.0, False),
+    (25, 0.9, 4, 1.0, 5, 1.0, False), (40, 0.8, 30, 0.9, 0, 0.0, False), (5, 0.0, 3, 1.0, 4, 1.0, False),
+    (9, 0.0, 80, 0.0, 2, 1.0, False), (7, 0.1, 0, 0.0, 5, 0.9, False), (10, 0.0, 45, 0.0, 0, 0.0, False),
+    (4, 0.0, 8, 0.0, 6, 0.0, False), (12, 0.6, 50, 0.0, 55, 0.0, False), (2, 0.0, 0, 0.0, 1, 1.0, False),
 ]
+#: The same with the block's area before the class: 1 in an article, -1 in its surroundings, 0 unmarked.
+#: A marked area settles the class.
+EXAMPLES = [(*row[:-1], area, area > 0 if area else row[-1]) for row in UNMARKED for area in (-1, 0, 1)]
 
 
 def grow_tree(rows: list[tuple]) -> tuple | bool:
