@@ -60,7 +60,7 @@ def path_templates(urls: DataFrame, least_share: float = 0.02, alike: float = 2.
     trees = steps.join(kept, ["host", "depth", "segment"]).groupBy("host", "layout").agg(in_order["name"].alias("names"))
 
     # A branch is told from its siblings by its last fixed segment.
-    places = F.filter(F.sequence(F.lit(0), F.size("names") - 1), lambda i: ~F.get("names", i).isin("*", ""))
+    places = F.filter(F.sequence(F.lit(0), F.size("names") - 1), lambda i: ~F.get("names", i).rlike(r"^$|\*"))
     last = F.coalesce(F.array_max(places), F.lit(-1))
     names = layouts.join(trees, ["host", "layout"]).select(
         "host", "layout", "labels", "bad", F.array_join("names", "/").alias("branch"),
