@@ -143,32 +143,6 @@ def segments_cross(a: Column, b: Column) -> Column:
     return boxes_meet(a, b) & _opposite(d1, d2) & _opposite(d3, d4)
 
 
-def point_segment_dist2(px: Column, py: Column, e: Column) -> Column:
-    """Squared distance from a point to a closed segment."""
-    dx = e["x2"] - e["x1"]
-    dy = e["y2"] - e["y1"]
-    len2 = dx * dx + dy * dy
-    dot = (px - e["x1"]) * dx + (py - e["y1"]) * dy
-    t = F.when(len2 <= 0, F.lit(0.0)).otherwise(
-        F.greatest(F.lit(0.0), F.least(F.lit(1.0), dot / F.when(len2 > 0, len2)))
-    )
-    qx = F.when(t == 0, e["x1"]).when(t == 1, e["x2"]).otherwise(e["x1"] + t * dx)
-    qy = F.when(t == 0, e["y1"]).when(t == 1, e["y2"]).otherwise(e["y1"] + t * dy)
-    return (px - qx) * (px - qx) + (py - qy) * (py - qy)
-
-
-def segment_dist2(a: Column, b: Column) -> Column:
-    """Squared distance between two closed segments (0 when they meet)."""
-    return F.when(segments_meet(a, b), F.lit(0.0)).otherwise(
-        F.least(
-            point_segment_dist2(a["x1"], a["y1"], b),
-            point_segment_dist2(a["x2"], a["y2"], b),
-            point_segment_dist2(b["x1"], b["y1"], a),
-            point_segment_dist2(b["x2"], b["y2"], a),
-        )
-    )
-
-
 # --------------------------------------------------------------------------- point in shape
 
 
@@ -206,14 +180,6 @@ def point_on_lines(pedges: Column, px: Column, py: Column) -> Column:
     return F.exists(F.flatten(pedges), lambda e: on_segment(e, px, py))
 
 
-def point_shape_dist2(pedges: Column, is_polygon: bool, px: Column, py: Column) -> Column:
-    """Squared distance from a point to a shape (0 inside a closed polygon)."""
-    edge_min = F.array_min(F.transform(F.flatten(pedges), lambda e: point_segment_dist2(px, py, e)))
-    if is_polygon:
-        return F.when(point_in_polygon(pedges, px, py), F.lit(0.0)).otherwise(edge_min)
-    return edge_min
-
-
 # --------------------------------------------------------------------------- shape vs shape
 
 
@@ -246,43 +212,6 @@ def shapes_meet(a: Column, b: Column, a_polygon: bool, b_polygon: bool) -> Colum
     return out
 
 
-def shapes_dist2(a: Column, b: Column, a_polygon: bool, b_polygon: bool) -> Column:
-    """Squared least distance between closed shapes (0 when they meet)."""
-    ea = F.flatten(a["pedges"])
-    eb = F.flatten(b["pedges"])
-    edge_min = F.array_min(
-        F.transform(ea, lambda x: F.array_min(F.transform(eb, lambda y: segment_dist2(x, y))))
-    )
-    if not (a_polygon or b_polygon):
-        return edge_min
-    inside = F.lit(False)
-    if b_polygon:
-        inside = inside | F.exists(a["anchors"], lambda p: point_in_polygon(b["pedges"], p["x"], p["y"]))
-    if a_polygon:
-        inside = inside | F.exists(b["anchors"], lambda p: point_in_polygon(a["pedges"], p["x"], p["y"]))
-    return F.when(inside, F.lit(0.0)).otherwise(edge_min)
-
-
-def shapes_dist2_within(a: Column, b: Column, a_polygon: bool, b_polygon: bool, d: float | Column) -> Column:
-    """``shapes_dist2`` restricted to edges within ``d`` of the other box.
-
-    Exact whenever the true distance is at most ``d``: the closest pair of boundary
-    points then lies on edges inside the other shape's box grown by ``d``.  Returns
-    a value above ``d*d`` (or null) otherwise.
-    """
-    ea = _edges_near(a, b, d)
-    eb = _edges_near(b, a, d)
-    edge_min = F.array_min(
-        F.transform(ea, lambda x: F.array_min(F.transform(eb, lambda y: segment_dist2(x, y))))
-    )
-    inside = F.lit(False)
-    if b_polygon:
-        inside = inside | F.exists(a["anchors"], lambda p: point_in_polygon(b["pedges"], p["x"], p["y"]))
-    if a_polygon:
-        inside = inside | F.exists(b["anchors"], lambda p: point_in_polygon(a["pedges"], p["x"], p["y"]))
-    return F.when(inside, F.lit(0.0)).otherwise(edge_min)
-
-
 # --------------------------------------------------------------------------- measures
 
 
@@ -329,54 +258,6 @@ def extent(parts: Column) -> tuple[Column, Column, Column, Column]:
 # --------------------------------------------------------------------------- validity
 
 
-def _indexed_part_edges(part: Column) -> Column:
-    """Edges of one polygon part tagged with ring number, edge index and ring edge count."""
-    return F.flatten(
-        F.transform(
-            part,
-            lambda r, ri: F.transform(
-                ring_edges(r),
-                lambda e, i: F.struct(
-                    e["x1"].alias("x1"), e["y1"].alias("y1"), e["x2"].alias("x2"), e["y2"].alias("y2"),
-                    ri.alias("ring"), i.alias("idx"), (F.size(r) - 1).alias("n"),
-                ),
-            ),
-        )
-    )
-
-
-def _bad_pair(a: Column, b: Column) -> Column:
-    """For edges a before b of one part: do they meet anywhere they may not?"""
-    same_ring = a["ring"] == b["ring"]
-    follows = same_ring & (b["idx"] == a["idx"] + 1)
-    wraps = same_ring & (a["idx"] == 0) & (b["idx"] == a["n"] - 1) & (a["n"] > 2)
-    # Neighbours share one vertex; they are bad only when they fold back onto each other.
-    fold_follow = (orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x2"], b["y2"]) == 0) & (
-        (a["x1"] - a["x2"]) * (b["x2"] - a["x2"]) + (a["y1"] - a["y2"]) * (b["y2"] - a["y2"]) > 0
-    )
-    fold_wrap = (orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x2"], a["y2"]) == 0) & (
-        (b["x1"] - a["x1"]) * (a["x2"] - a["x1"]) + (b["y1"] - a["y1"]) * (a["y2"] - a["y1"]) > 0
-    )
-    return (
-        F.when(follows, fold_follow)
-        .when(wraps, fold_wrap)
-        .otherwise(segments_meet(a, b))
-    )
-
-
-def part_self_meets(part: Column) -> Column:
-    """Some edge of the part meets a non-neighbouring edge (or folds onto a neighbour)."""
-    ie = _indexed_part_edges(part)
-    keyed = F.transform(ie, lambda e, k: F.struct(e.alias("e"), k.alias("k")))
-    return F.exists(
-        keyed,
-        lambda a: F.exists(
-            keyed,
-            lambda b: (b["k"] > a["k"]) & boxes_meet(a["e"], b["e"]) & _bad_pair(a["e"], b["e"]),
-        ),
-    )
-
-
 def polygon_ring_problem(parts: Column) -> Column:
     """Null when every ring is closed with at least four positions, else a reason."""
     rings = F.flatten(parts)

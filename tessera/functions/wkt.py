@@ -157,11 +157,6 @@ def parse_lonlat(text: Column) -> Column:
     )
 
 
-def point_text(x: Column, y: Column) -> Column:
-    """Format a point as WKT ``POINT (x y)`` with Spark's plain decimal rendering."""
-    return F.concat(F.lit("POINT ("), x.cast("string"), F.lit(" "), y.cast("string"), F.lit(")"))
-
-
 def fence(c: Column) -> Column:
     """Return ``c`` unchanged, but keep filters on it above the projection that computes it.
 

@@ -38,19 +38,19 @@ def cell_index(v: Column, origin: float, side: Column | float) -> Column:
 
 
 def cell_range_closed(lo: Column, hi: Column, origin: float, side: float) -> tuple[Column, Column]:
-    """First and last index of the closed cells meeting ``[lo, hi]`` (borders meet both)."""
-    f = cell_index(lo, origin, F.lit(side))
-    first = F.when(f * F.lit(side) + F.lit(origin) == lo, f - 1).otherwise(f)
-    return first, cell_index(hi, origin, F.lit(side))
+    """First and last index of the cells that may meet ``[lo, hi]``, with one to spare on either side.
+
+    A quotient at a cell border may be rounded either way; an exact test has to decide.
+    """
+    return cell_index(lo, origin, F.lit(side)) - 1, cell_index(hi, origin, F.lit(side)) + 1
 
 
 def _level_side(level: Column, side: float, factor: int) -> Column:
     return F.lit(side) * F.pow(F.lit(float(factor)), level)
 
 
-def _own_level(x0: Column, y0: Column, x1: Column, y1: Column, margin: float, side: float,
+def _own_level(x0: Column, y0: Column, x1: Column, y1: Column, m: Column, side: float,
                levels: int, factor: int, cap: int) -> Column:
-    m = F.lit(margin)
     own = F.lit(levels - 1)
     for lv in reversed(range(levels - 1)):
         s = F.lit(side * factor**lv)
@@ -60,8 +60,8 @@ def _own_level(x0: Column, y0: Column, x1: Column, y1: Column, margin: float, si
     return own
 
 
-def _explode_cells(df: DataFrame, margin: float, side: float, factor: int) -> DataFrame:
-    m = F.lit(margin)
+def _explode_cells(df: DataFrame, side: float, factor: int) -> DataFrame:
+    m = F.col("_m")
     s = _level_side(F.col("_lv"), side, factor)
     return df.withColumn(
         "_cx",
@@ -81,7 +81,10 @@ def candidate_pairs(
     factor: int = DEFAULT_FACTOR,
     cap: int = DEFAULT_CAP,
 ) -> DataFrame:
-    """Pairs whose extents meet, the left extent grown by ``margin``; each pair once.
+    """Pairs whose extents meet, the left extent grown by a margin; each pair once.
+
+    The margin is the left row's own if ``left`` has a column ``margin``, else ``margin``; it gets
+    room for rounding, so that no pair at just that distance is lost.
 
     ``left`` and ``right`` hold ``id`` and ``g`` (a shape struct with ``xmin, ymin,
     xmax, ymax``).  Returns ``l_id, l_g, r_id, r_g``.  Rows with a null extent never
@@ -91,31 +94,32 @@ def candidate_pairs(
 
     # The shape travels as top-level columns and is rebuilt after the join: nested
     # field pruning through the explode would otherwise lose struct fields.
-    def prep(df: DataFrame, side_name: str, grow: float) -> tuple[DataFrame, list[str]]:
+    def prep(df: DataFrame, side_name: str, grow: Column) -> tuple[DataFrame, list[str]]:
         fields = df.schema["g"].dataType.fieldNames()
         g = F.col("g")
         out = df.select(
             F.col("id").alias(f"{side_name}_id"),
             *[g[f].alias(f"{side_name}__{f}") for f in fields],
             g["xmin"].alias("_x0"), g["ymin"].alias("_y0"), g["xmax"].alias("_x1"), g["ymax"].alias("_y1"),
+            F.when(grow > 0, grow * (1 + 1e-12) + 1e-12).otherwise(F.lit(0.0)).alias("_m"),
         ).where(F.col("_x0").isNotNull() & F.col("_y0").isNotNull())
-        own = _own_level(F.col("_x0"), F.col("_y0"), F.col("_x1"), F.col("_y1"), grow, side, levels, factor, cap)
+        own = _own_level(F.col("_x0"), F.col("_y0"), F.col("_x1"), F.col("_y1"), F.col("_m"), side, levels, factor, cap)
         return out.withColumn("_own", own), fields
 
-    lft, lfields = prep(left, "l", margin)
+    lft, lfields = prep(left, "l", F.col("margin") if "margin" in left.columns else F.lit(float(margin)))
     lft = lft.withColumn("_lv", F.explode(F.sequence(F.col("_own"), lv_hi)))
     lft = lft.withColumn("_tag", F.when(F.col("_lv") == F.col("_own"), 0).otherwise(1))
-    lft = _explode_cells(lft, margin, side, factor).drop("_own")
+    lft = _explode_cells(lft, side, factor).drop("_own")
 
-    rgt, rfields = prep(right, "r", 0.0)
+    rgt, rfields = prep(right, "r", F.lit(0.0))
     rgt = rgt.withColumn("_lv", F.explode(F.sequence(F.col("_own"), lv_hi)))
     rgt = rgt.withColumn(
         "_tag",
         F.explode(F.when(F.col("_lv") == F.col("_own"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))),
     )
-    rgt = _explode_cells(rgt, 0.0, side, factor).drop("_own")
+    rgt = _explode_cells(rgt, side, factor).drop("_own", "_m")
 
-    m = F.lit(margin)
+    m = lft["_m"]
     ax0, ay0, ax1, ay1 = lft["_x0"] - m, lft["_y0"] - m, lft["_x1"] + m, lft["_y1"] + m
     bx0, by0, bx1, by1 = rgt["_x0"], rgt["_y0"], rgt["_x1"], rgt["_y1"]
     overlap = (ax0 <= bx1) & (bx0 <= ax1) & (ay0 <= by1) & (by0 <= ay1)

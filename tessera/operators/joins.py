@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
+from tessera.functions.distance import boundary_dist2
 from tessera.functions.wkt import fence
 from tessera.operators.grid import DEFAULT_SIDE, candidate_pairs
 from tessera.session import cut_lineage
@@ -37,21 +38,27 @@ def meets(a: Column, b: Column, a_kind: str, b_kind: str) -> Column:
     return G.shapes_meet(a, b, _poly(a_kind), _poly(b_kind))
 
 
-def dist2(a: Column, b: Column, a_kind: str, b_kind: str, within: float | Column | None = None) -> Column:
-    """Squared least distance of two closed shapes (0 when they meet).
-
-    With ``within`` the value is exact whenever it is at most ``within**2`` and only
-    edges near the other shape are examined (see ``geometry.shapes_dist2_within``).
-    """
+def dist2(a: Column, b: Column, a_kind: str, b_kind: str) -> Column:
+    """Squared least distance of two closed shapes (0 when they meet)."""
     if a_kind == "point" and b_kind == "point":
         return (a["xmin"] - b["xmin"]) ** 2 + (a["ymin"] - b["ymin"]) ** 2
-    if a_kind == "point":
-        return G.point_shape_dist2(b["pedges"], _poly(b_kind), a["xmin"], a["ymin"])
-    if b_kind == "point":
-        return dist2(b, a, b_kind, a_kind, within)
-    if within is not None:
-        return G.shapes_dist2_within(a, b, _poly(a_kind), _poly(b_kind), within)
-    return G.shapes_dist2(a, b, _poly(a_kind), _poly(b_kind))
+
+    def within(inner: Column, outer: Column) -> Column:
+        return F.exists(inner["anchors"], lambda p: G.point_in_polygon(outer["pedges"], p["x"], p["y"]))
+
+    inside = F.lit(False)
+    if _poly(b_kind):
+        inside = inside | within(a, b)
+    if _poly(a_kind):
+        inside = inside | within(b, a)
+    return F.when(inside, F.lit(0.0)).otherwise(boundary_dist2(a, b))
+
+
+def _spread(df: DataFrame) -> DataFrame:
+    """Deal rows evenly before costly work; small tables would otherwise stay in one task."""
+    spark = df.sparkSession
+    n = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, "id")
 
 
 def intersects_join(
@@ -73,11 +80,11 @@ def distance_join(
     """``(l_id, r_id, dist2)`` for every pair at distance ``<= d`` (0 when they meet)."""
     if d < 0:
         raise ValueError("distance must be >= 0")
-    cand = candidate_pairs(left, right, margin=float(d), side=side)
+    cand = candidate_pairs(_spread(left), right, margin=float(d), side=side)
     if d == 0:
         hit = cand.where(meets(F.col("l_g"), F.col("r_g"), left_kind, right_kind))
         return hit.select("l_id", "r_id", F.lit(0.0).alias("dist2"))
-    scored = cand.withColumn("dist2", fence(dist2(F.col("l_g"), F.col("r_g"), left_kind, right_kind, float(d))))
+    scored = cand.withColumn("dist2", fence(dist2(F.col("l_g"), F.col("r_g"), left_kind, right_kind)))
     return scored.where(F.col("dist2") <= F.lit(float(d) * float(d))).select("l_id", "r_id", "dist2")
 
 
@@ -122,98 +129,76 @@ def self_intersects_join(shapes: DataFrame, kind: str, side: float = DEFAULT_SID
     )
 
 
-def _knn_round_pairs(
-    queries: DataFrame, targets: DataFrame, query_kind: str, target_kind: str, k: int, r: float, side: float
-) -> DataFrame:
-    """``(l_id, r_id, dist2)`` for targets within ``r`` that can still be among a query's ``k`` nearest.
-
-    The first vertices of two shapes give an upper bound of their distance and the gap
-    between their extents a lower bound.  With ``u`` the ``k``-th smallest upper bound of
-    a query, at least ``k`` targets lie within ``sqrt(u)``, so a target whose lower bound
-    exceeds ``u`` is strictly farther than the ``k``-th nearest and is dropped before
-    the exact test; the exact test itself only scans edges within ``sqrt(u)`` of the
-    other shape.  Every true ``k``-nearest target within ``r`` is kept with its exact
-    distance; any other kept value is at least the true distance.
+#: Grids in which targets are counted; each has cells half as wide as the one before.
+_KNN_LEVELS = 20
+
+
+def _with_reach(queries: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """Add ``margin`` to queries (``id``, ``g``): a distance within which each has ``k`` targets.
+
+    First vertices of the targets are counted in grids of ever smaller cells.  The smallest cell
+    around a query's first vertex that holds ``k`` of them reaches no farther than its diagonal.
+    Where there is none, the margin spans everything.
     """
-    cand = candidate_pairs(queries, targets, margin=float(r), side=side)
-    a, b = F.col("l_g"), F.col("r_g")
-    gx = F.greatest(F.lit(0.0), b["xmin"] - a["xmax"], a["xmin"] - b["xmax"])
-    gy = F.greatest(F.lit(0.0), b["ymin"] - a["ymax"], a["ymin"] - b["ymax"])
-    pa, pb = a["anchors"][0], b["anchors"][0]
-    upper = (pa["x"] - pb["x"]) ** 2 + (pa["y"] - pb["y"]) ** 2
-    per_query = Window.partitionBy("l_id")
-    scored = cand.withColumn("_lb", gx * gx + gy * gy).withColumn("_ub", upper)
-    scored = scored.withColumn("_rn", F.row_number().over(per_query.orderBy("_ub", "r_id")))
-    r2 = F.lit(float(r) * float(r))
-    bound = F.least(F.coalesce(F.max(F.when(F.col("_rn") == k, F.col("_ub"))).over(per_query), r2), r2)
-    kept = scored.withColumn("_bound", bound).where(F.col("_lb") <= F.col("_bound"))
-    d2 = dist2(a, b, query_kind, target_kind, F.sqrt(F.col("_bound")))
-    return kept.withColumn("dist2", fence(d2)).where(F.col("dist2") <= r2).select("l_id", "r_id", "dist2")
+    frame = queries.select("g").union(targets.select("g")).agg(
+        F.min("g.xmin"), F.min("g.ymin"), F.max("g.xmax"), F.max("g.ymax")
+    ).first()
+    if frame[0] is None:
+        return queries.withColumn("margin", F.lit(0.0))
+    span = max(frame[2] - frame[0], frame[3] - frame[1], 1e-9) * (1 + 1e-9)
+
+    def in_cells(df: DataFrame) -> DataFrame:
+        width = F.lit(span) / F.pow(F.lit(2.0), F.col("level"))
+        return df.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_KNN_LEVELS - 1)))).select(
+            "id", "level", F.floor((F.col("g.ax") - frame[0]) / width).alias("cx"),
+            F.floor((F.col("g.ay") - frame[1]) / width).alias("cy"),
+        )
+
+    full = in_cells(targets).groupBy("level", "cx", "cy").agg(F.count("*").alias("n")).where(F.col("n") >= k)
+    finest = in_cells(queries).join(full, ["level", "cx", "cy"]).groupBy("id").agg(F.max("level").alias("level"))
+    reach = F.coalesce(F.lit(1.5 * span) / F.pow(F.lit(2.0), F.col("level")), F.lit(1.5 * span))
+    return queries.join(finest, "id", "left").select("id", "g", reach.alias("margin"))
 
 
 def knn_join(
-    queries: DataFrame,
-    targets: DataFrame,
-    query_kind: str,
-    target_kind: str,
-    k: int,
-    start_radius: float | None = None,
-    side: float = DEFAULT_SIDE,
+    queries: DataFrame, targets: DataFrame, query_kind: str, target_kind: str, k: int, side: float = DEFAULT_SIDE
 ) -> DataFrame:
     """``(q_id, rank, t_id, dist2)``: for each query the ``k`` targets first by (dist2, id).
 
-    Exact by radius doubling: a distance join at radius ``r`` finds every target within
-    ``r``; a query with at least ``k`` of them already has its true ``k`` nearest (any
-    closer target is also within ``r``).  Queries short of ``k`` go to the next round
-    with ``2r``; once ``r`` spans the joint extent every target is found.  Each round is
-    one distributed join over the unfinished queries (never one job per query), and its
-    finished rows are checkpointed so later rounds do not recompute it.
+    Exact, in one distance join with a reach of its own for every query.  Only boxes and first
+    vertices are joined at first.  The first vertices of two shapes bound their distance from above
+    and the gap between their boxes from below, so a target whose gap exceeds the ``k``-th smallest
+    upper bound can't be among the nearest.  The shapes are fetched for the pairs that remain.
     """
     if k < 1:
         raise ValueError("k must be >= 1")
-    spark = queries.sparkSession
-    # Parse and pack both sides once; every round then reads the materialised shapes.
-    queries = cut_lineage(queries.select("id", "g"))
-    targets = cut_lineage(targets.select("id", "g"))
-    boxes = queries.select("g.xmin", "g.ymin", "g.xmax", "g.ymax", F.lit(0).alias("t")).unionByName(
-        targets.select("g.xmin", "g.ymin", "g.xmax", "g.ymax", F.lit(1).alias("t"))
+    # Parsed once; the boxes and the shapes are read from the stored tables.
+    queries, targets = cut_lineage(queries.select("id", "g")), cut_lineage(targets.select("id", "g"))
+
+    def boxes(df: DataFrame) -> DataFrame:
+        first = F.col("g.anchors")[0]
+        return df.select("id", F.struct("g.xmin", "g.ymin", "g.xmax", "g.ymax", first["x"].alias("ax"), first["y"].alias("ay")).alias("g"))
+
+    pairs = candidate_pairs(_with_reach(boxes(queries), boxes(targets), k), boxes(targets), side=side)
+    a, b = F.col("l_g"), F.col("r_g")
+    gx = F.greatest(F.lit(0.0), b["xmin"] - a["xmax"], a["xmin"] - b["xmax"])
+    gy = F.greatest(F.lit(0.0), b["ymin"] - a["ymax"], a["ymin"] - b["ymax"])
+    bounds = pairs.select(
+        "l_id", "r_id", F.sqrt(gx * gx + gy * gy).alias("gap"),
+        F.sqrt((a["ax"] - b["ax"]) ** 2 + (a["ay"] - b["ay"]) ** 2).alias("most"),
     )
-    ext = boxes.agg(
-        F.min("xmin"), F.min("ymin"), F.max("xmax"), F.max("ymax"), F.sum("t")
-    ).first()
-    if ext is None or ext[0] is None or not ext[4]:
-        return spark.createDataFrame([], "q_id bigint, rank int, t_id bigint, dist2 double")
-    span = max(ext[2] - ext[0], ext[3] - ext[1], 1e-9) * 1.5
-    n_targets = int(ext[4])
-    if start_radius:
-        r = float(start_radius)
-    elif n_targets <= k:
-        r = span
-    else:
-        # Radius holding about k targets if they were spread evenly over the extent.
-        area = max((ext[2] - ext[0]) * (ext[3] - ext[1]), 1e-12)
-        r = max((k * area / (3.14159 * n_targets)) ** 0.5, span / 65536.0)
-    w = Window.partitionBy("l_id").orderBy("dist2", "r_id")
-    done_parts = []
-    pending = queries.select("id", "g")
-    while True:
-        last = r >= span
-        pairs = _knn_round_pairs(pending, targets, query_kind, target_kind, k, r, side)
-        ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        counted = ranked.withColumn("n", F.max("rank").over(Window.partitionBy("l_id")))
-        finished = counted if last else counted.where(F.col("n") >= k)
-        finished = cut_lineage(finished.select("l_id", "rank", "r_id", "dist2"))
-        done_parts.append(finished)
-        if last:
-            break
-        done_ids = finished.select(F.col("l_id").alias("id")).distinct()
-        pending = cut_lineage(pending.join(done_ids, "id", "left_anti"))
-        if pending.isEmpty():
-            break
-        r *= 2.0
-    out = done_parts[0]
-    for p in done_parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        F.col("l_id").alias("q_id"), F.col("rank").cast("int").alias("rank"), F.col("r_id").alias("t_id"), "dist2"
+    per_query = Window.partitionBy("l_id")
+    place = F.row_number().over(per_query.orderBy("most"))
+    limit = F.coalesce(F.max(F.when(F.col("place") == k, F.col("most"))).over(per_query), F.lit(float("inf")))
+    near = bounds.withColumn("place", place).withColumn("limit", limit)
+    near = near.where(F.col("gap") <= F.col("limit") * (1 + 1e-12) + 1e-12).select(F.col("l_id").alias("id"), "r_id")
+    shapes = (
+        _spread(near)
+        .join(queries.select("id", F.col("g").alias("l_g")), "id")
+        .join(targets.select(F.col("id").alias("r_id"), F.col("g").alias("r_g")), "r_id")
+    )
+    measured = shapes.select("id", "r_id", fence(dist2(a, b, query_kind, target_kind)).alias("dist2"))
+    order = Window.partitionBy("id").orderBy("dist2", "r_id")
+    return measured.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        F.col("id").alias("q_id"), "rank", F.col("r_id").alias("t_id"), "dist2"
     )

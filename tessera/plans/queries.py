@@ -227,6 +227,11 @@ def parks_lakes_distance_join_job(spark, data_dir, d: float = 0.1):
     return pairs.select(F.col("l_id").alias("park_id"), F.col("r_id").alias("lake_id"), "dist2")
 
 
+def buffered_range_join_job(spark, data_dir, r: float = 0.1):
+    """Parks and lakes that meet once both are grown by ``r``: those at most ``2 * r`` apart."""
+    return parks_lakes_distance_join_job(spark, data_dir, 2.0 * r).select("park_id", "lake_id")
+
+
 def distance_join_zero(spark, data_dir):
     return parks_lakes_distance_join_job(spark, data_dir, 0.0)
 
@@ -303,7 +308,7 @@ def join_polygon_polygon(spark, data_dir):
 def join_grouped_matches(spark, data_dir):
     pairs = parks_pois_join_job(spark, data_dir)
     return pairs.groupBy("park_id").agg(
-        F.array_sort(F.collect_set("poi_id")).alias("poi_ids")
+        F.array_sort(F.collect_list("poi_id")).alias("poi_ids")
     ).withColumn("n_pois", F.size("poi_ids").cast("bigint"))
 
 
@@ -387,7 +392,8 @@ def poi_distance_join(spark, data_dir, d: float = 0.0005):
         F.col("poi_id").alias("id"), F.struct(F.col("x").alias("xmin"), F.col("y").alias("ymin"),
                                               F.col("x").alias("xmax"), F.col("y").alias("ymax")).alias("g")
     )
-    cand = candidate_pairs(pts, pts, margin=float(d)).where(F.col("l_id") < F.col("r_id"))
+    # Cells a few distances wide keep the comparisons near the number of pairs found.
+    cand = candidate_pairs(pts, pts, margin=float(d), side=max(4.0 * d, 1e-4)).where(F.col("l_id") < F.col("r_id"))
     d2 = (F.col("l_g.xmin") - F.col("r_g.xmin")) ** 2 + (F.col("l_g.ymin") - F.col("r_g.ymin")) ** 2
     return cand.select(F.col("l_id").alias("left_id"), F.col("r_id").alias("right_id"), d2.alias("dist2")).where(
         F.col("dist2") <= F.lit(float(d) * float(d))
@@ -437,7 +443,9 @@ def min_distance_pairs(spark, data_dir, margin: float = 0.05):
         raise ValueError("margin must be >= 0")
     # Both extents grown by ``margin`` overlap exactly when one grown by 2*margin meets the other.
     cand = candidate_pairs(park_shapes(spark, data_dir), lake_shapes(spark, data_dir), margin=2.0 * margin)
-    return cand.select(
+    a, b, m = F.col("l_g"), F.col("r_g"), F.lit(2.0 * margin)
+    overlap = (a["xmin"] - m <= b["xmax"]) & (b["xmin"] <= a["xmax"] + m) & (a["ymin"] - m <= b["ymax"]) & (b["ymin"] <= a["ymax"] + m)
+    return cand.where(overlap).select(
         F.col("l_id").alias("park_id"), F.col("r_id").alias("lake_id"),
         joins.dist2(F.col("l_g"), F.col("r_g"), "polygon", "polygon").alias("dist2"),
     )
@@ -564,17 +572,11 @@ def approx_delay_quantiles(spark, data_dir, accuracy: int = 10_000):
     return q.select("day", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
 
 
-def approx_window_selectivity(spark, data_dir, fraction: float = 0.35, exact_below: int = 10_000, seed: int = 17):
-    """Selection percentage per window, estimated from a uniform sample of the current pois.
-
-    Small layers (fewer than ``exact_below`` rows) are answered exactly; the count is one
-    aggregate row.
-    """
+def approx_window_selectivity(spark, data_dir):
+    """Selection percentage per window, from all current pois: one pass answers every window."""
     pois = current_pois(spark, data_dir)
-    n = pois.count()
-    sample = pois if n < exact_below else pois.sample(fraction=fraction, seed=seed)
-    counts = ranges.window_counts(_windows(spark, data_dir), ranges.point_boxes(sample, "poi_id"))
-    return ranges.with_share(counts, sample).select("window_id", "selection_pct")
+    counts = ranges.window_counts(_windows(spark, data_dir), ranges.point_boxes(pois, "poi_id"))
+    return ranges.with_share(counts, pois).select("window_id", "selection_pct")
 
 
 def knn_pois_per_fix_window(spark, data_dir, window_id: int = 10, k: int = 5):

@@ -94,9 +94,8 @@ def test_segment_kernels(spark):
         G.segments_meet(e(0.0, 0.0, 1.0, 0.0), e(1.0, 0.0, 1.0, 5.0)).alias("touch"),
         G.segments_meet(e(0.0, 0.0, 1.0, 0.0), e(2.0, 0.0, 3.0, 0.0)).alias("apart"),
         G.segments_meet(e(0.0, 0.0, 2.0, 0.0), e(1.0, 0.0, 3.0, 0.0)).alias("overlap"),
-        G.point_segment_dist2(F.lit(0.0), F.lit(1.0), e(-1.0, 0.0, 1.0, 0.0)).alias("d2"),
     ).first()
-    assert row.cross and row.touch and not row.apart and row.overlap and row.d2 == 1.0
+    assert row.cross and row.touch and not row.apart and row.overlap
 
 
 def test_knn_of_polygons_matches_box_gaps(spark):
