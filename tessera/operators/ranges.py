@@ -7,6 +7,8 @@ costs one cell per row on the coarsest level rather than a full scan per window.
 
 from __future__ import annotations
 
+import math
+
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +68,8 @@ def extent_from_text(spark: SparkSession, text: str) -> DataFrame:
         vals = [float(p) for p in parts]
     except ValueError as exc:
         raise ValueError(f"extent must be four numbers, got {text!r}") from exc
+    if not all(map(math.isfinite, vals)):
+        raise ValueError(f"extent must be four finite numbers, got {text!r}")
     return spark.createDataFrame([tuple(vals)], "xmin double, ymin double, xmax double, ymax double")
 
 
@@ -185,7 +189,7 @@ def cover_cells(shapes: DataFrame, side: float, relation: bool = False) -> DataF
 def interleave_bits(ix, iy, bits: int):
     """Z-order code: bit i of ``ix`` to bit 2i, bit i of ``iy`` to bit 2i+1."""
     code = F.lit(0).cast("long")
-    for i in range(bits):
+    for i in range(bits + 1):  # a point at the upper border has index 2**bits
         bx = F.shiftright(ix, i).bitwiseAND(F.lit(1))
         by = F.shiftright(iy, i).bitwiseAND(F.lit(1))
         code = code.bitwiseOR(F.shiftleft(bx, 2 * i)).bitwiseOR(F.shiftleft(by, 2 * i + 1))

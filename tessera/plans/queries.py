@@ -1,7 +1,10 @@
 """Query functions over a folder of raw layer tables.
 
 Each public function takes ``(spark, data_dir)``, reads the raw Parquet tables it needs
-from ``data_dir`` and returns a lazy DataFrame; nothing is collected.  The loaders of
+from ``data_dir`` and returns a DataFrame.  Loaders and join jobs write their result, and the rows
+they reject with a reason, to new folders below ``out_dir`` (by default the session's shared
+folder) and return the written table.  A few others run small jobs while they are planned: extents,
+tilings and nearest-neighbour joins.  The loaders of
 ``tessera.sources.layers`` parse and validate the WKT; the operators of
 ``tessera.operators`` do the spatial work.
 """
@@ -15,7 +18,7 @@ from tessera.functions import geometry as G
 from tessera.operators import joins, ranges, tiles
 from tessera.operators.grid import candidate_pairs
 from tessera.operators.tracks import daily_distance, utc_day
-from tessera.session import table
+from tessera.session import stored, table
 from tessera.sources import layers as L
 
 # ----------------------------------------------------------------------------- layers
@@ -60,8 +63,14 @@ def poi_shapes(spark, data_dir):
 # ----------------------------------------------------------------------------- loaders
 
 
-def load_pois(spark, data_dir):
-    return L.load_pois(table(spark, data_dir, "pois")).accepted
+def _stored_layer(loaded: L.Loaded, name: str, out_dir: str | None) -> DataFrame:
+    """Write a layer's rejected and accepted rows; the parsed shapes stay out of the table."""
+    stored(loaded.rejected, f"{name}_rejects", out_dir)
+    return stored(loaded.accepted.drop("parts", "pedges"), name, out_dir)
+
+
+def load_pois(spark, data_dir, out_dir: str | None = None):
+    return _stored_layer(L.load_pois(table(spark, data_dir, "pois")), "pois", out_dir)
 
 
 def load_poi_rejects(spark, data_dir):
@@ -72,28 +81,29 @@ def poi_latest_versions(spark, data_dir):
     return current_pois(spark, data_dir)
 
 
-def load_roads(spark, data_dir):
-    return L.load_roads(table(spark, data_dir, "roads")).accepted.drop("parts", "pedges")
+def load_roads(spark, data_dir, out_dir: str | None = None):
+    return _stored_layer(L.load_roads(table(spark, data_dir, "roads")), "roads", out_dir)
 
 
-def load_parks(spark, data_dir):
-    return parks(spark, data_dir).drop("parts", "pedges")
+def load_parks(spark, data_dir, out_dir: str | None = None):
+    return _stored_layer(L.load_parks(table(spark, data_dir, "parks")), "parks", out_dir)
 
 
 def load_park_rejects(spark, data_dir):
     return L.load_parks(table(spark, data_dir, "parks")).rejected
 
 
-def load_lakes(spark, data_dir):
-    return lakes(spark, data_dir).drop("parts", "pedges")
+def load_lakes(spark, data_dir, out_dir: str | None = None):
+    return _stored_layer(L.load_lakes(table(spark, data_dir, "lakes")), "lakes", out_dir)
 
 
-def load_rect_lines(spark, data_dir):
-    return rect_lines(spark, data_dir).select("rect_id", "xmin", "ymin", "xmax", "ymax", "is_rect")
+def load_rect_lines(spark, data_dir, out_dir: str | None = None):
+    written = _stored_layer(L.load_rect_lines(table(spark, data_dir, "rect_lines")), "rect_lines", out_dir)
+    return written.select("rect_id", "xmin", "ymin", "xmax", "ymax", "is_rect")
 
 
-def load_gps_points(spark, data_dir):
-    return L.load_gps_points(table(spark, data_dir, "gps_points")).accepted
+def load_gps_points(spark, data_dir, out_dir: str | None = None):
+    return _stored_layer(L.load_gps_points(table(spark, data_dir, "gps_points")), "gps_points", out_dir)
 
 
 def load_gps_rejects(spark, data_dir):
@@ -106,12 +116,12 @@ def load_gps_rejects(spark, data_dir):
 def _all_layer_extents(spark, data_dir, with_points: bool = True) -> dict[str, DataFrame]:
     out = {}
     if with_points:
-        gps = load_gps_points(spark, data_dir)
+        gps = L.load_gps_points(table(spark, data_dir, "gps_points")).accepted
         out["gps_points"] = gps.select(
             F.col("lon").alias("xmin"), F.col("lat").alias("ymin"),
             F.col("lon").alias("xmax"), F.col("lat").alias("ymax"), F.lit(1).alias("n_vertices"),
         )
-    pois = load_pois(spark, data_dir)
+    pois = L.load_pois(table(spark, data_dir, "pois")).accepted
     out["pois"] = pois.select(
         F.col("x").alias("xmin"), F.col("y").alias("ymin"), F.col("x").alias("xmax"), F.col("y").alias("ymax"),
         F.lit(1).alias("n_vertices"),
@@ -195,45 +205,65 @@ def window_range_job(spark, data_dir):
 # ----------------------------------------------------------------------------- joins
 
 
-def parks_pois_join_job(spark, data_dir):
+_LOADERS = {"parks": L.load_parks, "lakes": L.load_lakes, "roads": L.load_roads, "pois": L.load_pois, "gps_points": L.load_gps_points}
+
+
+def _stored_result(spark, data_dir, result: DataFrame, name: str, layers: list[str], out_dir: str | None) -> DataFrame:
+    """Write the rows that a job's layers reject, then its result."""
+    for layer in layers:
+        stored(_LOADERS[layer](table(spark, data_dir, layer)).rejected, f"{name}_{layer}_rejects", out_dir)
+    return stored(result, name, out_dir)
+
+
+def _parks_pois(spark, data_dir):
     pairs = joins.intersects_join(poi_shapes(spark, data_dir), park_shapes(spark, data_dir), "point", "polygon")
     return pairs.select(F.col("r_id").alias("park_id"), F.col("l_id").alias("poi_id"))
 
 
-def parks_lakes_join_job(spark, data_dir):
+def parks_pois_join_job(spark, data_dir, out_dir: str | None = None):
+    return _stored_result(spark, data_dir, _parks_pois(spark, data_dir), "parks_pois", ["parks", "pois"], out_dir)
+
+
+def parks_lakes_join_job(spark, data_dir, out_dir: str | None = None):
     pairs = joins.intersects_join(park_shapes(spark, data_dir), lake_shapes(spark, data_dir), "polygon", "polygon")
-    return pairs.select(F.col("l_id").alias("park_id"), F.col("r_id").alias("lake_id"))
+    pairs = pairs.select(F.col("l_id").alias("park_id"), F.col("r_id").alias("lake_id"))
+    return _stored_result(spark, data_dir, pairs, "parks_lakes", ["parks", "lakes"], out_dir)
 
 
-def parks_roads_join_job(spark, data_dir):
+def parks_roads_join_job(spark, data_dir, out_dir: str | None = None):
     pairs = joins.intersects_join(road_shapes(spark, data_dir), park_shapes(spark, data_dir), "line", "polygon")
-    return pairs.select(F.col("r_id").alias("park_id"), F.col("l_id").alias("road_id"))
+    pairs = pairs.select(F.col("r_id").alias("park_id"), F.col("l_id").alias("road_id"))
+    return _stored_result(spark, data_dir, pairs, "parks_roads", ["parks", "roads"], out_dir)
 
 
-def fixes_in_parks_job(spark, data_dir):
+def fixes_in_parks_job(spark, data_dir, out_dir: str | None = None):
     fixes = L.distinct_fixes(table(spark, data_dir, "gps_points"))
-    pts = L.point_shapes(fixes, "point_id", "lon", "lat")
-    pairs = joins.intersects_join(pts, park_shapes(spark, data_dir), "point", "polygon")
-    dev = fixes.select(F.col("point_id").alias("l_id"), "device_id")
-    return (
-        pairs.join(dev, "l_id")
-        .groupBy(F.col("r_id").alias("park_id"))
-        .agg(F.count("l_id").alias("n_fixes"), F.countDistinct("device_id").alias("n_devices"))
+    # The device travels through the join as part of the id, so the fixes are read once.
+    fixes = fixes.withColumn("fix", F.struct("point_id", "device_id"))
+    pairs = joins.intersects_join(L.point_shapes(fixes, "fix", "lon", "lat"), park_shapes(spark, data_dir), "point", "polygon")
+    counts = pairs.groupBy(F.col("r_id").alias("park_id")).agg(
+        F.count("l_id").alias("n_fixes"), F.countDistinct("l_id.device_id").alias("n_devices")
     )
+    return _stored_result(spark, data_dir, counts, "fixes_in_parks", ["parks", "gps_points"], out_dir)
 
 
-def parks_lakes_distance_join_job(spark, data_dir, d: float = 0.1):
+def _parks_lakes_within(spark, data_dir, d: float):
     pairs = joins.distance_join(park_shapes(spark, data_dir), lake_shapes(spark, data_dir), "polygon", "polygon", d)
     return pairs.select(F.col("l_id").alias("park_id"), F.col("r_id").alias("lake_id"), "dist2")
 
 
+def parks_lakes_distance_join_job(spark, data_dir, d: float = 0.1, out_dir: str | None = None):
+    pairs = _parks_lakes_within(spark, data_dir, d)
+    return _stored_result(spark, data_dir, pairs, "parks_lakes_distance", ["parks", "lakes"], out_dir)
+
+
 def buffered_range_join_job(spark, data_dir, r: float = 0.1):
     """Parks and lakes that meet once both are grown by ``r``: those at most ``2 * r`` apart."""
-    return parks_lakes_distance_join_job(spark, data_dir, 2.0 * r).select("park_id", "lake_id")
+    return _parks_lakes_within(spark, data_dir, 2.0 * r).select("park_id", "lake_id")
 
 
 def distance_join_zero(spark, data_dir):
-    return parks_lakes_distance_join_job(spark, data_dir, 0.0)
+    return _parks_lakes_within(spark, data_dir, 0.0)
 
 
 def _per_lake_counts(spark, data_dir, pairs: DataFrame, name: str) -> DataFrame:
@@ -306,7 +336,7 @@ def join_polygon_polygon(spark, data_dir):
 
 
 def join_grouped_matches(spark, data_dir):
-    pairs = parks_pois_join_job(spark, data_dir)
+    pairs = _parks_pois(spark, data_dir)
     return pairs.groupBy("park_id").agg(
         F.array_sort(F.collect_list("poi_id")).alias("poi_ids")
     ).withColumn("n_pois", F.size("poi_ids").cast("bigint"))
@@ -452,7 +482,7 @@ def min_distance_pairs(spark, data_dir, margin: float = 0.05):
 
 
 def poi_density_per_park(spark, data_dir):
-    counts = parks_pois_join_job(spark, data_dir).groupBy("park_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = _parks_pois(spark, data_dir).groupBy("park_id").agg(F.count(F.lit(1)).alias("_n"))
     pk = parks(spark, data_dir).select("park_id", "area")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     return pk.join(counts, "park_id", "left").select("park_id", "area", n.alias("n_pois"), (n / F.col("area")).alias("density"))
@@ -541,7 +571,7 @@ def layer_quality_report(spark, data_dir):
 
 def poi_moves(spark, data_dir):
     """Pois whose first and latest valid versions differ in time: how far they moved."""
-    acc = load_pois(spark, data_dir)
+    acc = L.load_pois(table(spark, data_dir, "pois")).accepted
     v = F.struct("updated_at", "x", "y", "name")
     per = acc.groupBy("poi_id").agg(
         F.countDistinct("updated_at").alias("n_versions"), F.min(v).alias("a"), F.max(v).alias("b")
@@ -556,7 +586,7 @@ def poi_moves(spark, data_dir):
 
 def approx_devices_per_cell(spark, data_dir, rsd: float = 0.01):
     """Distinct devices per one-degree cell by HyperLogLog++ sketches (mergeable, map-side)."""
-    fixes = load_gps_points(spark, data_dir)
+    fixes = L.load_gps_points(table(spark, data_dir, "gps_points")).accepted
     return fixes.groupBy(
         F.floor(F.col("lon") + 180.0).alias("ix"), F.floor(F.col("lat") + 90.0).alias("iy")
     ).agg(F.approx_count_distinct("device_id", rsd).cast("bigint").alias("n_devices_est"))
@@ -564,7 +594,7 @@ def approx_devices_per_cell(spark, data_dir, rsd: float = 0.01):
 
 def approx_delay_quantiles(spark, data_dir, accuracy: int = 10_000):
     """Median, 95th and 99th percentile of arrival delay (seconds) per UTC day, by quantile sketches."""
-    fixes = _fixes(spark, data_dir)
+    fixes = table(spark, data_dir, "gps_points").dropDuplicates(["point_id"])  # a bad position has a delay too
     delay = (F.unix_micros("received_at") - F.unix_micros("observed_at")) / F.lit(1e6)
     q = fixes.groupBy(utc_day(F.col("observed_at")).alias("day")).agg(
         F.percentile_approx(delay, [0.5, 0.95, 0.99], accuracy).alias("q")

@@ -1,13 +1,13 @@
-"""Session helpers: scratch locations for lineage cuts and job outputs.
+"""Session helpers: tables, lineage cuts and places for what jobs write.
 
-Jobs write their tables under ``spark.checkpoint.dir`` (a folder shared by the whole
-cluster).  When that setting is missing and Spark runs in local mode (tests, a laptop),
-a fresh folder is created and registered; on a cluster the setting is required.
+Jobs write below ``spark.checkpoint.dir``, a folder that the whole cluster shares, unless they are
+given another one.  Every run writes to folders of its own, so a rerun never doubles or removes rows.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -18,32 +18,29 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, registering a local one only in local mode."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder that ``spark.checkpoint.dir`` names.
+
+    Where it is unset and all tasks run in this process, a new temporary folder is shared enough.
+    """
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-            )
-        root = tempfile.mkdtemp(prefix="tessera-ckpt-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="tessera-")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder name under the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
+def scratch_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """A new folder for one table of one run, below ``out_dir`` or else the shared folder."""
+    return f"{out_dir or checkpoint_root(spark) + '/tessera'}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    """Where a job writes table ``name``: under ``out_dir`` if given, else in scratch space."""
-    if out_dir:
-        return os.path.join(out_dir, name)
-    return scratch_path(spark, name)
+def stored(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet and return the written table."""
+    path = scratch_path(df.sparkSession, name, out_dir)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

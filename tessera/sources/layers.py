@@ -4,8 +4,6 @@ Every loader takes the raw DataFrame as read from storage and returns a ``Loaded
 pair of lazy DataFrames.  The accepted side keeps the geometry as plain columns
 (``parts``, ``pedges`` and the extent ``xmin, ymin, xmax, ymax``) next to the
 layer's attributes; the rejected side keeps the original text and a ``reason``.
-Both come from one parse expression, so writing them together costs one scan when the
-parsed frame is persisted (see ``tessera.plans.load_jobs``).
 """
 
 from __future__ import annotations
@@ -159,11 +157,10 @@ def load_rect_lines(raw: DataFrame) -> Loaded:
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.row_index").alias("row_index"),
     )
-    # File ranks: one row per input file, a size bounded by the file listing itself.
     ranks = df.select("file_path").distinct().withColumn(
         "file_rank", F.dense_rank().over(Window.orderBy("file_path")) - 1
     )
-    df = df.join(F.broadcast(ranks), "file_path").withColumn(
+    df = df.join(ranks, "file_path").withColumn(
         "rect_id", F.shiftleft(F.col("file_rank").cast("long"), 40) + F.col("row_index")
     )
     parsed = parse_polygon_layer(df, "line")
