@@ -8,7 +8,6 @@ costs one cell per row on the coarsest level rather than a full scan per window.
 from __future__ import annotations
 
 import math
-
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
