@@ -64,19 +64,25 @@ class NaiveBayesSvm:
 
 
 def score_quality(
-    df: DataFrame, examples: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
+    df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
     per_label: int = 1500,
 ) -> DataFrame:
     """Quality of every whole text: the key, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
 
-    The model is fitted on at most ``per_label`` rows of ``examples`` with label 1 and as many with
-    label 0, picked by a hash of the key; a null label or text is no example.  Null and empty texts
-    are scored like any other, by the model's bias.  Without examples of both labels every score is 0.5.
+    ``labels`` names the rows of ``df`` to learn from, with label 1 or 0.  The model is fitted on at
+    most ``per_label`` keys of each, picked by a hash of the key; a null label, key or text is no
+    example.  Null and empty texts are scored like any other, by the model's bias.  Without examples
+    of both labels every score is 0.5.
     """
-    usable = examples.select(key, text, label).where(F.col(label).isin(0, 1) & F.col(text).isNotNull())
-    rows = bounded_sample(usable, label, per_label, F.xxhash64(key, F.lit(5)))
-    labels = [int(r[label]) for r in rows]
-    model = NaiveBayesSvm([r[text].encode() for r in rows], labels) if len(set(labels)) == 2 else None
+    usable = labels.select(key, label).where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
+    chosen = bounded_sample(usable, label, per_label, F.xxhash64(key, F.lit(5)))
+    # Only the few chosen keys meet the texts, so no text is shuffled.
+    kind = df.schema[key].dataType.simpleString()
+    picked = df.sparkSession.createDataFrame([(r[key], int(r[label])) for r in chosen], f"_key {kind}, _label int")
+    texts = df.select(F.col(key).alias("_key"), F.col(text).alias("_text")).where(F.col(text).isNotNull())
+    rows = sorted(texts.join(F.broadcast(picked), "_key").collect())
+    known = [r["_label"] for r in rows]
+    model = NaiveBayesSvm([r["_text"].encode() for r in rows], known) if len(set(known)) == 2 else None
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def make():

@@ -71,8 +71,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labels outside the held-out third."""
     documents = table(spark, data_dir, "documents")
-    examples = documents.where(~held_out()).join(table(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
-    return score_quality(documents, examples).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+    labels = table(spark, data_dir, "labels").where(~held_out())
+    return score_quality(documents, labels).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,9 +87,9 @@ def test_languages_on_held_out_texts(spark, sentences):
 def test_quality_scores_on_held_out_texts(spark, sentences):
     df = spark.createDataFrame(sentences, "doc_id long, text string, lang string, quality int")
     odd = spark.createDataFrame([(1000 + i, t, None, None) for i, t in enumerate(ODD)], df.schema)
-    got = {r.doc_id: r for r in score_quality(df.where("doc_id >= 200").union(odd), df.where("doc_id < 200").union(odd)).collect()}
+    got = {r.doc_id: r for r in score_quality(df.union(odd), df.where("doc_id < 200").union(odd)).collect()}
     assert np.mean([got[i].predicted == label for i, _, _, label in sentences[200:]]) > 0.97
-    assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in got.values()) and len(got) == 200 + len(ODD)
+    assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in got.values()) and len(got) == 400 + len(ODD)
     assert {r.score for r in score_quality(df, df.where("quality = 1")).collect()} == {0.5}
 
 
