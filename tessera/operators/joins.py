@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
+from tessera.functions.covering import covers
 from tessera.functions.distance import boundary_dist2
 from tessera.functions.wkt import fence
 from tessera.operators.grid import DEFAULT_SIDE, candidate_pairs
@@ -88,16 +89,10 @@ def distance_join(
     return scored.where(F.col("dist2") <= F.lit(float(d) * float(d))).select("l_id", "r_id", "dist2")
 
 
-def covered_by_join(
-    inner: DataFrame, outer: DataFrame, inner_kind: str, side: float = DEFAULT_SIDE
-) -> DataFrame:
-    """``(l_id, r_id)`` where closed shape ``l`` lies wholly in closed polygon ``r``.
+def covered_by_join(inner: DataFrame, outer: DataFrame, side: float = DEFAULT_SIDE) -> DataFrame:
+    """``(l_id, r_id)`` where the closed polygon ``l`` lies wholly in the closed polygon ``r``.
 
-    A shape lies in a polygon (boundary contact allowed) when every vertex of it is in
-    the closed polygon, no edge of it properly crosses a polygon edge, the midpoint of
-    each of its edges is in the closed polygon, and, for polygon shapes, no ring vertex
-    of the outer polygon lies strictly inside it (a hole or a notch of the outer polygon
-    would otherwise sit inside).
+    Contact with the boundary is allowed.  Every part of ``l`` has to lie in one part of ``r``.
     """
     cand = candidate_pairs(inner, outer, side=side).where(
         (F.col("l_g.xmin") >= F.col("r_g.xmin"))
@@ -105,20 +100,7 @@ def covered_by_join(
         & (F.col("l_g.ymin") >= F.col("r_g.ymin"))
         & (F.col("l_g.ymax") <= F.col("r_g.ymax"))
     )
-    a, b = F.col("l_g"), F.col("r_g")
-    if inner_kind == "point":
-        return cand.where(G.point_in_polygon(b["pedges"], a["xmin"], a["ymin"])).select("l_id", "r_id")
-    ea = F.flatten(a["pedges"])
-    eb = F.flatten(b["pedges"])
-    verts_in = F.forall(ea, lambda e: G.point_in_polygon(b["pedges"], e["x1"], e["y1"]) & G.point_in_polygon(b["pedges"], e["x2"], e["y2"]))
-    mids_in = F.forall(
-        ea, lambda e: G.point_in_polygon(b["pedges"], (e["x1"] + e["x2"]) / 2, (e["y1"] + e["y2"]) / 2)
-    )
-    no_cross = ~F.exists(ea, lambda x: F.exists(eb, lambda y: G.segments_cross(x, y)))
-    ok = verts_in & no_cross & mids_in
-    if inner_kind == "polygon":
-        ok = ok & ~F.exists(eb, lambda e: G.point_in_interior(a["pedges"], e["x1"], e["y1"]))
-    return cand.where(ok).select("l_id", "r_id")
+    return cand.where(covers(F.col("r_g"), F.col("l_g"))).select("l_id", "r_id")
 
 
 def self_intersects_join(shapes: DataFrame, kind: str, side: float = DEFAULT_SIDE) -> DataFrame:

@@ -343,7 +343,7 @@ def join_grouped_matches(spark, data_dir):
 
 
 def join_covered_by(spark, data_dir):
-    pairs = joins.covered_by_join(lake_shapes(spark, data_dir), park_shapes(spark, data_dir), "polygon")
+    pairs = joins.covered_by_join(lake_shapes(spark, data_dir), park_shapes(spark, data_dir))
     return pairs.select(F.col("l_id").alias("lake_id"), F.col("r_id").alias("park_id"))
 
 
