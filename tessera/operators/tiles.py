@@ -1,6 +1,6 @@
-"""Fixed n-by-n tilings over a frame and the shapes meeting each tile.
+"""Tilings of a frame: fixed n-by-n grids, sort tiles, median halves and cuts by cost.
 
-A tiling is the grid ``[xmin + tx*w, xmin + (tx+1)*w] x [ymin + ty*h, ymin + (ty+1)*h]``
+A fixed tiling is the grid ``[xmin + tx*w, xmin + (tx+1)*w] x [ymin + ty*h, ymin + (ty+1)*h]``
 over a one-row frame.  Shapes are placed on tiles by exploding each extent to the short
 range of tile indexes it can touch and keeping the tiles whose closed box it meets; the
 per-tile counts are then an ordinary partial aggregate, so no shape is compared with
@@ -9,9 +9,13 @@ every tile.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.grid import cell_index
 from tessera.session import cut_lineage
 
 
@@ -118,3 +122,156 @@ def sort_tile_partitions(spark: SparkSession, shapes: DataFrame, s: int, accurac
         F.element_at(xs, F.col("strip") + 2).alias("xmax"), F.element_at(ys, F.col("tile") + 2).alias("ymax"),
         F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n_centres"),
     )
+
+
+# ----------------------------------------------------------------------------- median halves
+
+#: Tiles are halved this often at most.
+MAX_DEPTH = 32
+_BUCKETS = 1024
+_BOX = ["xmin", "ymin", "xmax", "ymax"]
+
+
+def lower_medians(values: DataFrame) -> DataFrame:
+    """``tile, median``: the exact lower median of the finite ``v`` of each ``tile``.
+
+    The range that holds the median is cut into buckets, and the bucket with the middle row becomes
+    the next range, until one value is left.  Only bucket counts are shuffled, so a tile that holds
+    most rows is no burden to any task.
+    """
+    left = values.groupBy("tile").agg(
+        F.min("v").alias("lo"), F.max("v").alias("hi"), F.ceil(F.count("*") / 2).alias("place"))
+    share = (F.col("v") - F.col("lo")) / F.nullif(F.col("hi") - F.col("lo"), F.lit(0.0))
+    bucket = F.coalesce(F.least(F.lit(_BUCKETS - 1), F.floor(share * _BUCKETS)), F.lit(0))
+    below = F.coalesce(
+        F.sum("n").over(Window.partitionBy("tile").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    while True:
+        counts = (
+            values.join(left, "tile").where("v between lo and hi").groupBy("tile", "place", bucket.alias("bucket"))
+            .agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        )
+        left = cut_lineage(counts.withColumn("below", below).where("place > below and place <= below + n").select(
+            "tile", "lo", "hi", (F.col("place") - F.col("below")).alias("place")))
+        if left.where("lo < hi").isEmpty():
+            return left.select("tile", F.col("lo").alias("median"))
+
+
+def _half(cut: DataFrame, bit: int, count: str, ends: list[str]) -> DataFrame:
+    """One half of every cut tile: of its two ``ends``, the one on the cut axis moves to the median."""
+    moved = [F.when(F.col("by_x") == (end[0] == "x"), F.col("median")).otherwise(F.col(end)).alias(end) for end in ends]
+    kept = [end for end in _BOX if end not in ends]
+    half = cut.select((F.col("tile") * 2 + bit).alias("tile"), *moved, *kept, F.col(count).alias("n_centres"))
+    return half.select("tile", *_BOX, "n_centres")
+
+
+def median_split_tiles(shapes: DataFrame, max_rows: int = 1000) -> DataFrame:
+    """Halve crowded tiles until each holds at most ``max_rows`` centres of the shapes' extents.
+
+    A tile is cut across its longer side (x when equal) at the lower median of its centres; those on
+    the cut belong to the lower half.  Tiles whose centres can't be parted stay whole.  Returns
+    ``xmin, ymin, xmax, ymax, depth, n_centres`` per tile, and no row without shapes.  All tiles of one
+    depth are halved together, and centres leave the work once their tile is small enough.
+    """
+    if max_rows < 1:
+        raise ValueError("max_rows must be >= 1")
+    centres = cut_lineage(shapes.where("xmin is not null and ymin is not null").select(
+        F.lit(1).cast("long").alias("tile"), ((F.col("xmin") + F.col("xmax")) / 2).alias("cx"),
+        ((F.col("ymin") + F.col("ymax")) / 2).alias("cy")))
+    tiles = centres.groupBy("tile").agg(
+        F.min("cx").alias("xmin"), F.min("cy").alias("ymin"), F.max("cx").alias("xmax"), F.max("cy").alias("ymax"),
+        F.count("*").alias("n_centres"))
+    done = []
+    for depth in range(MAX_DEPTH + 1):
+        tiles = cut_lineage(tiles)
+        crowded = tiles.where(F.col("n_centres") > (max_rows if depth < MAX_DEPTH else F.lit(2**62)))
+        small = tiles.join(crowded.select("tile"), "tile", "left_anti")
+        done.append(small.select(*_BOX, F.lit(depth).alias("depth"), "n_centres"))
+        if crowded.isEmpty():
+            break
+        by_x = F.col("xmax") - F.col("xmin") >= F.col("ymax") - F.col("ymin")
+        crowded = crowded.withColumn("by_x", by_x)
+        open_centres = centres.join(crowded.select("tile", "by_x"), "tile").withColumn(
+            "v", F.when(F.col("by_x"), F.col("cx")).otherwise(F.col("cy")))
+        upper = F.col("v") > F.col("median")
+        placed = cut_lineage(open_centres.join(lower_medians(open_centres), "tile").select(
+            "tile", "median", upper.alias("upper"), "cx", "cy"))
+        halves = placed.groupBy("tile", "median").agg(
+            F.count_if(~F.col("upper")).alias("n_lower"), F.count_if("upper").alias("n_upper"))
+        cut = crowded.join(halves, "tile")
+        done.append(cut.where("n_upper = 0").select(*_BOX, F.lit(depth).alias("depth"), "n_centres"))
+        cut = cut.where("n_upper > 0")
+        tiles = _half(cut, 0, "n_lower", ["xmax", "ymax"]).union(_half(cut, 1, "n_upper", ["xmin", "ymin"]))
+        centres = placed.select((F.col("tile") * 2 + F.col("upper").cast("long")).alias("tile"), "cx", "cy")
+    return reduce(DataFrame.union, done)
+
+
+# ----------------------------------------------------------------------------- cost tiles
+
+#: Cells in the largest frame whose counts are cut on the driver.
+MAX_CELLS = 50_000_000
+
+
+def cost_split_tiles(shapes: DataFrame, side: float = 1.0, max_cost: float | None = None) -> DataFrame:
+    """Cut the frame of the shapes along cell borders until no tile costs more than ``max_cost``.
+
+    A cell costs the number of shapes whose extent is centred in it, and ``max_cost`` is by default ten
+    times the mean of the cells in use.  A tile that costs more and is longer than one cell is cut across its
+    longer side (x when equal) where its halves differ least, at the lowest such border.  Returns
+    ``xmin, ymin, xmax, ymax, cost`` per tile, and no row without shapes.  Spark counts the shapes; the cuts
+    need only the counts, whose number depends on ``side`` and is limited to ``MAX_CELLS``.
+    """
+    if side <= 0:
+        raise ValueError("side must be > 0")
+    if 360.0 / side * 180.0 / side > MAX_CELLS:
+        raise ValueError(f"side {side} gives more than {MAX_CELLS} cells")
+    cells = shapes.where("xmin is not null and ymin is not null").groupBy(
+        cell_index((F.col("xmin") + F.col("xmax")) / 2, -180.0, F.lit(side)).alias("ix"),
+        cell_index((F.col("ymin") + F.col("ymax")) / 2, -90.0, F.lit(side)).alias("iy"),
+    ).agg(F.count("*").alias("n")).toPandas()
+    schema = "xmin double, ymin double, xmax double, ymax double, cost bigint"
+    if cells.empty:
+        return shapes.sparkSession.createDataFrame([], schema)
+    left, low = int(cells.ix.min()), int(cells.iy.min())
+    grid = np.zeros((int(cells.ix.max()) - left + 1, int(cells.iy.max()) - low + 1), np.int64)
+    grid[cells.ix - left, cells.iy - low] = cells.n
+    most = 10.0 * cells.n.mean() if max_cost is None else max_cost
+    out, todo = [], [(0, 0, *grid.shape)]
+    while todo:
+        x0, y0, x1, y1 = todo.pop()
+        tile = grid[x0:x1, y0:y1]
+        cost, by_x = int(tile.sum()), x1 - x0 >= y1 - y0
+        if cost <= most or max(tile.shape) == 1:
+            bounds = [(left + x0) * side - 180.0, (low + y0) * side - 90.0, (left + x1) * side - 180.0, (low + y1) * side - 90.0]
+            out.append((*bounds, cost))
+            continue
+        lower = np.cumsum(tile.sum(axis=1 if by_x else 0))[:-1]
+        at = int(np.argmin(np.abs(2 * lower - cost))) + 1
+        todo += [(x0, y0, x0 + at, y1), (x0 + at, y0, x1, y1)] if by_x else [(x0, y0, x1, y0 + at), (x0, y0 + at, x1, y1)]
+    return shapes.sparkSession.createDataFrame(out, schema)
+
+
+# ----------------------------------------------------------------------------- web map tiles
+
+#: Latitude at which the square web map ends.
+MAP_EDGE = 85.05112878
+
+
+def heat_tiles(points: DataFrame, who: str, max_zoom: int) -> DataFrame:
+    """``zoom, tile_x, tile_y, n_fixes, n_devices`` for each Web Mercator tile with a point, from zoom 0 on.
+
+    ``points`` has ``lon``, ``lat`` and ``who``, whose distinct values are counted.  Points are counted per finest
+    tile and ``who`` first; coarser tiles are made from these counts, as each holds four tiles of the next level.
+    """
+    n = 1 << max_zoom
+    lat = F.radians(F.greatest(F.lit(-MAP_EDGE), F.least(F.lit(MAP_EDGE), F.col("lat"))))
+    x = F.floor((F.col("lon") + 180.0) / 360.0 * n)
+    y = F.floor((1.0 - F.log(F.tan(lat) + 1.0 / F.cos(lat)) / F.lit(np.pi)) / 2.0 * n)
+
+    def within(v):
+        return F.greatest(F.lit(0), F.least(F.lit(n - 1), v)).cast("int")
+
+    finest = points.groupBy(within(x).alias("x"), within(y).alias("y"), who).agg(F.count("*").alias("n"))
+    levels = finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
+    tile = [F.expr(f"shiftright({v}, {max_zoom} - zoom)").alias(f"tile_{v}") for v in ("x", "y")]
+    per_device = levels.groupBy("zoom", *tile, who).agg(F.sum("n").alias("n"))
+    return per_device.groupBy("zoom", "tile_x", "tile_y").agg(F.sum("n").alias("n_fixes"), F.count("*").alias("n_devices"))

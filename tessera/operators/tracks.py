@@ -17,9 +17,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 ORDER = ["device_id", "day", "observed_at", "point_id"]
 
 PARTIAL_SCHEMA = (
@@ -110,3 +112,43 @@ def daily_distance(fixes: DataFrame) -> DataFrame:
     inner = F.aggregate(F.col("p"), F.lit(0.0), lambda acc, s: acc + s["dist"])
     total = F.aggregate(gaps, inner, lambda acc, g: acc + g)
     return per.select("device_id", "day", "n_fixes", total.alias("distance"), "first_at", "last_at")
+
+
+def numbered(df: DataFrame, order: list[str]) -> DataFrame:
+    """Add ``pos``, the gapless position of every row in the given order, counted from 0.
+
+    Rows are range partitioned and numbered within their partition; each partition then starts where
+    the ones before it end.  No task handles more than one range, however the rows are spread.
+    """
+    local = F.monotonically_increasing_id()  # partition number above 33 bits of row number
+    rows = cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", local))
+    rows = rows.withColumn("_part", F.shiftright("_at", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_part").agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    row = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(starts, "_part").withColumn("pos", F.col("_start") + row).drop("_at", "_part", "_start")
+
+
+def runs(hits: DataFrame, keys: list[str], block: int = 1 << 16) -> DataFrame:
+    """Maximal runs of consecutive ``pos`` per key: ``start_at``, ``end_at`` and ``n_fixes`` of each.
+
+    ``hits`` has the keys, ``pos`` and ``observed_at``.  Runs are found within blocks of positions, so that a key
+    with a large share of all rows is many small groups; only runs that touch a block's border are then joined up.
+    """
+    at_block = F.floor(F.col("pos") / block)
+    order = Window.partitionBy(*keys, "_block").orderBy("pos")
+    pieces = hits.withColumn("_block", at_block).withColumn("_run", F.col("pos") - F.row_number().over(order)).groupBy(
+        *keys, "_block", "_run"
+    ).agg(
+        F.min("pos").alias("first"), F.max("pos").alias("last"), F.min("observed_at").alias("start_at"),
+        F.max("observed_at").alias("end_at"), F.count("*").alias("n_fixes"),
+    )
+    at_border = (F.col("first") % block == 0) | (F.col("last") % block == block - 1)
+    by_key = Window.partitionBy(*keys).orderBy("first")
+    starts = F.coalesce(F.lag("last").over(by_key) != F.col("first") - 1, F.lit(True)).cast("int")
+    joined = pieces.where(at_border).withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(by_key)).groupBy(
+        *keys, "_run"
+    ).agg(F.min("start_at").alias("start_at"), F.max("end_at").alias("end_at"), F.sum("n_fixes").alias("n_fixes"))
+    columns = [*keys, "start_at", "end_at", "n_fixes"]
+    return pieces.where(~at_border).select(columns).union(joined.select(columns))

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
 from tessera.operators import joins, ranges, tiles
+from tessera.operators.components import connected_components
 from tessera.operators.grid import candidate_pairs
-from tessera.operators.tracks import daily_distance, utc_day
+from tessera.operators.tracks import daily_distance, numbered, runs, utc_day
 from tessera.session import stored, table
 from tessera.sources import layers as L
 
@@ -621,26 +622,76 @@ def knn_pois_per_fix_window(spark, data_dir, window_id: int = 10, k: int = 5):
 
 
 def park_visits(spark, data_dir):
-    """Runs of a device's consecutive fixes inside one park (gaps and islands).
+    """Runs of a device's consecutive fixes inside one park.
 
-    Every fix gets its position in its device's time order; a (device, park) visit is a
-    run of positions without a gap.
+    Every fix gets its position in the order of devices and times; a visit is a run of positions without a gap.
+    The position travels through the join as part of the id, so the fixes are read once.
     """
-    fixes = _fixes(spark, data_dir)
-    seq = fixes.withColumn(
-        "pos", F.row_number().over(Window.partitionBy("device_id").orderBy("observed_at", "point_id"))
-    ).select("point_id", "device_id", "observed_at", "pos")
-    pts = L.point_shapes(fixes, "point_id", "lon", "lat")
-    pairs = joins.intersects_join(pts, park_shapes(spark, data_dir), "point", "polygon").select(
-        F.col("l_id").alias("point_id"), F.col("r_id").alias("park_id"))
-    hits = pairs.join(seq, "point_id")
-    run = F.col("pos") - F.row_number().over(Window.partitionBy("device_id", "park_id").orderBy("pos"))
-    return hits.withColumn("run", run).groupBy("device_id", "park_id", "run").agg(
-        F.min("observed_at").alias("start_at"), F.max("observed_at").alias("end_at"),
-        F.count(F.lit(1)).cast("bigint").alias("n_fixes"),
-    ).drop("run")
+    fixes = numbered(_fixes(spark, data_dir), ["device_id", "observed_at", "point_id"])
+    fixes = fixes.withColumn("fix", F.struct("device_id", "pos", "observed_at"))
+    pairs = joins.intersects_join(L.point_shapes(fixes, "fix", "lon", "lat"), park_shapes(spark, data_dir), "point", "polygon")
+    return runs(pairs.select("l_id.*", F.col("r_id").alias("park_id")), ["device_id", "park_id"])
 
 
 def sort_tiles(spark, data_dir, s: int = 32):
     """Sort-tile partitions of park centres: about equal counts per tile, for partitioning a layer."""
     return tiles.sort_tile_partitions(spark, parks(spark, data_dir).select("xmin", "ymin", "xmax", "ymax"), s)
+
+
+def split_tiles(spark, data_dir, max_rows: int = 1000):
+    """Tiles of at most ``max_rows`` park centres each, by halving crowded ones at the median."""
+    return tiles.median_split_tiles(parks(spark, data_dir), max_rows)
+
+
+def cost_split_tiles(spark, data_dir, side: float = 1.0, max_cost: float | None = None):
+    """Tiles along grid lines, cut until none holds too many park centres."""
+    return tiles.cost_split_tiles(parks(spark, data_dir), side, max_cost)
+
+
+def overlapping_park_groups(spark, data_dir):
+    """Parks linked through chains of intersecting parks, with the least id and the size of their group."""
+    ids = parks(spark, data_dir).select("park_id")
+    roots = connected_components(join_polygon_polygon(spark, data_dir))
+    member = ids.join(roots, ids.park_id == roots.node, "left").select("park_id", F.coalesce("root", "park_id").alias("group_id"))
+    sizes = member.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return member.join(sizes, "group_id").select("park_id", "group_id", "group_size")
+
+
+# ----------------------------------------------------------------------------- stored tables
+
+
+def merge_poi_updates(spark, data_dir, cutoff: str = "2026-03-01 00:00:00+00:00", out_dir: str | None = None):
+    """Merge the poi changes from ``cutoff`` on into the table of the pois before it.
+
+    The table before the merge, the rejected changes and the merged table are written, each to a new
+    folder; a run that stops half-way leaves the table before it as it was.
+    """
+    raw = table(spark, data_dir, "pois")
+    new = F.col("updated_at") >= F.lit(cutoff).cast("timestamp")
+    before = stored(L.poi_latest_versions(raw.where(~new)), "pois_before", out_dir)
+    changes = L.load_pois(L.latest_versions(raw.where(new)))
+    stored(changes.rejected, "poi_change_rejects", out_dir)
+    return stored(L.merge_pois(before, changes.accepted), "pois_merged", out_dir)
+
+
+def tile_partitioned_write(spark, data_dir, side: float = 10.0, out_dir: str | None = None):
+    """The current pois as a table in one folder per coarse tile, so that a window reads only its tiles.
+
+    Rows are ordered by tile and position over all tasks: a crowded tile is spread over several files, each
+    with a narrow range of ``x`` that readers can skip by.
+    """
+    def tile(v: str, origin: float):
+        return F.floor((F.col(v) - origin) / side).cast("int")
+
+    pois = current_pois(spark, data_dir).select(
+        "poi_id", tile("x", -180.0).alias("tile_x"), tile("y", -90.0).alias("tile_y"), "x", "y")
+    order = ["tile_x", "tile_y", "x", "y"]
+    pois = pois.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(pois, "pois_by_tile", out_dir, ["tile_x", "tile_y"]).select(pois.columns)
+
+
+def heat_tiles_job(spark, data_dir, max_zoom: int = 12, out_dir: str | None = None):
+    """Fixes and devices per web map tile at every zoom level, written in one folder per level."""
+    counts = tiles.heat_tiles(_fixes(spark, data_dir), "device_id", max_zoom)
+    written = stored(counts, "heat_tiles", out_dir, ["zoom"])
+    return written.select("zoom", "tile_x", "tile_y", "n_fixes", "n_devices")

@@ -36,11 +36,11 @@ def scratch_path(spark: SparkSession, name: str, out_dir: str | None = None) ->
     return f"{out_dir or checkpoint_root(spark) + '/tessera'}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and return the written table."""
+def stored(df: DataFrame, name: str, out_dir: str | None = None, folders: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet, in one folder per value of ``folders``, and return the written table."""
     path = scratch_path(df.sparkSession, name, out_dir)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.parquet(path, partitionBy=folders)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

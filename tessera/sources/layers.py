@@ -145,6 +145,25 @@ def poi_latest_versions(raw: DataFrame) -> DataFrame:
     return load_pois(latest_versions(raw)).accepted
 
 
+def merge_pois(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The poi table after a batch of accepted changes, at most one per poi, with the ``action`` taken.
+
+    A change that is newer than the stored row replaces it ('updated'), one for an unknown poi is added ('inserted')
+    and all other rows stay as they are ('unchanged'), so a repeated merge changes nothing.
+    """
+    columns = [c for c in stored.columns if c != "poi_id"]
+    old = stored.select("poi_id", F.struct(*columns).alias("old"))
+    new = changes.select("poi_id", F.struct(*columns).alias("new"))
+    action = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("new.updated_at") > F.col("old.updated_at"), "updated")
+        .otherwise("unchanged")
+    )
+    merged = old.join(new, "poi_id", "full").withColumn("action", action)
+    row = F.when(F.col("action") == "unchanged", F.col("old")).otherwise(F.col("new"))
+    return merged.withColumn("row", row).select("poi_id", "row.*", "action")
+
+
 def load_rect_lines(raw: DataFrame) -> Loaded:
     """Bare WKT rectangle lines with a stable row id; polygon rules; ``is_rect`` flag.
 

@@ -77,3 +77,23 @@ def test_tiles_count_closed_boxes_like_brute_force(spark):
             hit = {b[0] for b in boxes if b[1] <= tx + 1 and b[3] >= tx and b[2] <= ty + 1 and b[4] >= ty}
             assert got[(tx, ty)] == len(hit)
             assert {p[0] for p in placed if p[1:] == (tx, ty)} == hit
+
+
+def test_runs_across_blocks_equal_an_ordered_walk(spark):
+    rnd = random.Random(5)
+    start = dt.datetime(2026, 5, 1, tzinfo=UTC)
+    rows = [(i, 1 if i < 150 else 2, start + dt.timedelta(minutes=i)) for i in range(200)]
+    shuffled = rnd.sample(rows, len(rows))
+    fixes = tracks.numbered(spark.createDataFrame(shuffled, "point_id long, device_id long, observed_at timestamp"), ["device_id", "observed_at"])
+    assert {r.point_id: r.pos for r in fixes.collect()} == {i: i for i in range(200)}
+    inside = {i for i in range(200) if 20 <= i < 75 or i > 140 or rnd.random() < 0.4}
+    want, last = [], None
+    for i, device, _ in rows:
+        if i in inside:
+            if last == (device, i - 1):
+                want[-1][1] += 1
+            else:
+                want.append([device, 1])
+            last = (device, i)
+    got = tracks.runs(fixes.where(fixes.point_id.isin(inside)), ["device_id"], block=8).orderBy("device_id", "start_at")
+    assert [[r.device_id, r.n_fixes] for r in got.collect()] == want
