@@ -13,10 +13,11 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+from tessera.functions.geometry import flat_edges
+
 # Ship this module's code with the UDF, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -75,8 +76,4 @@ def _dist2(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def boundary_dist2(a: Column, b: Column) -> Column:
     """Squared least distance between the edges of two packed shapes."""
-
-    def flat(g: Column) -> Column:
-        return F.flatten(F.transform(F.flatten(g["pedges"]), lambda e: F.array(e["x1"], e["y1"], e["x2"], e["y2"])))
-
-    return _dist2(flat(a), flat(b))
+    return _dist2(flat_edges(a), flat_edges(b))

@@ -275,3 +275,13 @@ def polygon_ring_problem(parts: Column) -> Column:
 def line_problem(parts: Column) -> Column:
     """Null for a valid line, else a reason."""
     return F.when(F.exists(parts, lambda p: F.size(p[0]) < 2), "shape: line part with one vertex")
+
+
+def flat_edges(g: Column) -> Column:
+    """All edges of a packed shape as one array ``x1, y1, x2, y2, x1, ...`` for numpy."""
+    return F.flatten(F.transform(F.flatten(g["pedges"]), lambda e: F.array(e["x1"], e["y1"], e["x2"], e["y2"])))
+
+
+def part_sizes(g: Column) -> Column:
+    """Number of edges of each part of a packed shape."""
+    return F.transform(g["pedges"], F.size)

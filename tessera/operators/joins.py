@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
-from tessera.functions.covering import covers
+from tessera.functions.covering import covers, inside_length
 from tessera.functions.distance import boundary_dist2
+from tessera.functions.overlap import shared_area
 from tessera.functions.wkt import fence
 from tessera.operators.grid import DEFAULT_SIDE, candidate_pairs
 from tessera.session import cut_lineage
@@ -66,8 +67,25 @@ def intersects_join(
     left: DataFrame, right: DataFrame, left_kind: str, right_kind: str, side: float = DEFAULT_SIDE
 ) -> DataFrame:
     """``(l_id, r_id)`` for every pair of closed shapes sharing a point, once each."""
+    return _meeting(left, right, left_kind, right_kind, side).select("l_id", "r_id")
+
+
+def _meeting(left: DataFrame, right: DataFrame, left_kind: str, right_kind: str, side: float) -> DataFrame:
     cand = candidate_pairs(left, right, side=side)
-    return cand.where(meets(F.col("l_g"), F.col("r_g"), left_kind, right_kind)).select("l_id", "r_id")
+    return cand.where(meets(F.col("l_g"), F.col("r_g"), left_kind, right_kind))
+
+
+def overlap_join(left: DataFrame, right: DataFrame, side: float = DEFAULT_SIDE) -> DataFrame:
+    """``(l_id, r_id, area)``: polygons that meet and the area they share, 0 where they only touch."""
+    pairs = _meeting(_spread(left), right, "polygon", "polygon", side)
+    return pairs.select("l_id", "r_id", shared_area(F.col("l_g"), F.col("r_g")).alias("area"))
+
+
+def length_join(lines: DataFrame, polygons: DataFrame, side: float = DEFAULT_SIDE) -> DataFrame:
+    """``(l_id, r_id, length)``: lines that meet polygons and their length inside, 0 where they only touch."""
+    pairs = _meeting(_spread(lines), polygons, "line", "polygon", side)
+    inside = F.least(inside_length(F.col("l_g"), F.col("r_g")), G.lines_length(F.col("l_g.pedges")))
+    return pairs.select("l_id", "r_id", inside.alias("length"))
 
 
 def distance_join(

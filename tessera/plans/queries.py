@@ -657,6 +657,18 @@ def overlapping_park_groups(spark, data_dir):
     return member.join(sizes, "group_id").select("park_id", "group_id", "group_size")
 
 
+def road_length_in_parks(spark, data_dir):
+    """Length of each road inside each park that it meets."""
+    pairs = joins.length_join(road_shapes(spark, data_dir), park_shapes(spark, data_dir))
+    return pairs.select(F.col("r_id").alias("park_id"), F.col("l_id").alias("road_id"), F.col("length").alias("inside_length"))
+
+
+def park_lake_overlap_area(spark, data_dir):
+    """Area that each park shares with each lake that it meets."""
+    pairs = joins.overlap_join(park_shapes(spark, data_dir), lake_shapes(spark, data_dir))
+    return pairs.select(F.col("l_id").alias("park_id"), F.col("r_id").alias("lake_id"), F.col("area").alias("overlap_area"))
+
+
 # ----------------------------------------------------------------------------- stored tables
 
 
