@@ -1,8 +1,8 @@
 """Main text of web pages: flat text blocks, told apart by a decision tree.
 
 A page is cut into blocks of text.  Each block is described by its words and link density, by
-those of its neighbours and by the area of the page that it stands in, and a decision tree trained
-on a small labelled table says whether it belongs to the article.
+those of its neighbours and, as a hint, by the marked area of the page that it stands in.  A decision
+tree trained on a small labelled table says whether it belongs to the article.
 """
 
 from __future__ import annotations
@@ -23,39 +23,57 @@ _INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements, and words in a class, id or role, that tell the area of a page.
-_AREAS = {
-    **dict.fromkeys("article main".split(), 1),
-    **dict.fromkeys("nav aside footer header form menu dialog".split(), -1),
-}
+#: Elements, and words in a class, id or role, that tell the area of a page: 1 for the article, -1 for
+#: its surroundings and -2 for texts beside it, which can't be told from an article by their size.
+_AREAS = {**dict.fromkeys("article main".split(), 1), **dict.fromkeys("nav footer header form menu dialog".split(), -1), "aside": -2}
 _NAMES = {
     **dict.fromkeys("article articlebody main post entry story".split(), 1),
     **dict.fromkeys(
-        "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-        "contentinfo cookie cookies disclaimer disqus footer form gdpr header login menu modal nav navbar navigation "
-        "newsletter notice overlay pagination popup promo promoted recommended related replies reply respond search share "
-        "sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split(), -1,
+        "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies disclaimer footer form gdpr login "
+        "menu modal nav navbar navigation newsletter notice overlay pagination popup search share sharing sidebar signup "
+        "social subscribe tags toolbar widget".split(), -1,
+    ),
+    **dict.fromkeys(
+        "ad ads advert advertisement adverts comment comments disqus promo promoted recommended related replies reply respond "
+        "sponsor sponsored".split(), -2,
     ),
 }
+#: Words in a class that tell what an element has or lacks, not what it is.
+_STATES = frozenset("has with no without open closed".split())
 _WORDS = re.compile(r"[a-z]+").findall
 
-#: Words and link density of a block, of the block before and of the one after, on a page without
-#: marked areas; and whether the block is part of the main text.
-UNMARKED = [
-    # Long blocks with few links are text, and so are short ones between them.
-    (45, 0.0, 50, 0.0, 60, 0.0, True), (120, 0.1, 0, 0.0, 80, 0.0, True), (35, 0.05, 5, 0.0, 40, 0.0, True),
-    (22, 0.0, 30, 0.0, 4, 1.0, True), (18, 0.2, 60, 0.0, 45, 0.1, True), (30, 0.0, 2, 1.0, 3, 1.0, True),
-    (6, 0.0, 70, 0.0, 65, 0.0, True), (3, 0.0, 40, 0.0, 90, 0.0, True), (8, 0.0, 3, 1.0, 75, 0.0, True),
-    (7, 0.0, 0, 0.0, 50, 0.0, True), (11, 0.0, 35, 0.0, 28, 0.0, True), (200, 0.0, 0, 0.0, 0, 0.0, True),
+#: Words and link density of a block, of the block before and of the one after; the block's area; and
+#: whether the block is part of the main text.
+EXAMPLES = [
+    # Without marks, long blocks with few links are text, and so are short ones between them.
+    (45, 0.0, 50, 0.0, 60, 0.0, 0, True), (120, 0.1, 0, 0.0, 80, 0.0, 0, True), (35, 0.05, 5, 0.0, 40, 0.0, 0, True),
+    (22, 0.0, 30, 0.0, 4, 1.0, 0, True), (18, 0.2, 60, 0.0, 45, 0.1, 0, True), (30, 0.0, 2, 1.0, 3, 1.0, 0, True),
+    (6, 0.0, 70, 0.0, 65, 0.0, 0, True), (3, 0.0, 40, 0.0, 90, 0.0, 0, True), (8, 0.0, 3, 1.0, 75, 0.0, 0, True),
+    (7, 0.0, 0, 0.0, 50, 0.0, 0, True), (11, 0.0, 35, 0.0, 28, 0.0, 0, True), (200, 0.0, 0, 0.0, 0, 0.0, 0, True),
+    (10, 0.0, 6, 0.0, 55, 0.0, 0, True), (60, 0.0, 9, 0.0, 12, 0.0, 0, True), (90, 0.0, 70, 0.0, 10, 0.0, 0, True),
+    (14, 0.0, 12, 0.0, 40, 0.0, 0, True), (16, 0.0, 40, 0.0, 18, 0.0, 0, True), (24, 0.0, 20, 0.0, 14, 0.0, 0, True),
+    (5, 0.0, 25, 0.0, 30, 0.0, 0, True), (20, 0.0, 10, 0.0, 9, 0.0, 0, True), (26, 0.0, 70, 0.0, 11, 0.0, 0, True),
     # Links, and short blocks away from text, are not.
-    (1, 1.0, 1, 1.0, 1, 1.0, False), (4, 1.0, 60, 0.0, 3, 1.0, False), (6, 0.8, 2, 1.0, 40, 0.0, False),
-    (25, 0.9, 4, 1.0, 5, 1.0, False), (40, 0.8, 30, 0.9, 0, 0.0, False), (5, 0.0, 3, 1.0, 4, 1.0, False),
-    (9, 0.0, 80, 0.0, 2, 1.0, False), (7, 0.1, 0, 0.0, 5, 0.9, False), (10, 0.0, 45, 0.0, 0, 0.0, False),
-    (4, 0.0, 8, 0.0, 6, 0.0, False), (12, 0.6, 50, 0.0, 55, 0.0, False), (2, 0.0, 0, 0.0, 1, 1.0, False),
+    (1, 1.0, 1, 1.0, 1, 1.0, 0, False), (4, 1.0, 60, 0.0, 3, 1.0, 0, False), (6, 0.8, 2, 1.0, 40, 0.0, 0, False),
+    (25, 0.9, 4, 1.0, 5, 1.0, 0, False), (40, 0.8, 30, 0.9, 0, 0.0, 0, False), (5, 0.0, 3, 1.0, 4, 1.0, 0, False),
+    (9, 0.0, 80, 0.0, 2, 1.0, 0, False), (7, 0.1, 0, 0.0, 5, 0.9, 0, False), (10, 0.0, 45, 0.0, 0, 0.0, 0, False),
+    (4, 0.0, 8, 0.0, 6, 0.0, 0, False), (12, 0.6, 50, 0.0, 55, 0.0, 0, False), (2, 0.0, 0, 0.0, 1, 1.0, 0, False),
+    (7, 0.0, 1, 1.0, 11, 0.0, 0, False), (12, 0.0, 90, 0.0, 0, 0.0, 0, False), (3, 0.0, 1, 1.0, 9, 0.0, 0, False),
+    # In an article short blocks count as text too, but lists of links don't.
+    (9, 0.0, 5, 0.0, 60, 0.0, 1, True), (2, 0.0, 50, 0.0, 12, 0.0, 1, True), (1, 0.0, 2, 0.0, 22, 0.0, 1, True),
+    (8, 0.0, 1, 1.0, 3, 0.0, 1, True), (5, 0.0, 0, 0.0, 0, 0.0, 1, True), (14, 0.3, 3, 0.0, 2, 1.0, 1, True),
+    (70, 0.0, 9, 0.0, 12, 0.0, 1, True), (30, 0.1, 40, 0.0, 0, 0.0, 1, True), (12, 0.0, 90, 0.0, 0, 0.0, 1, True),
+    (3, 1.0, 4, 1.0, 2, 1.0, 1, False), (9, 0.9, 60, 0.0, 8, 1.0, 1, False), (2, 1.0, 35, 0.0, 0, 0.0, 1, False),
+    # In marked surroundings only long blocks do, as a mark may stand on a wrapper of the whole page.
+    (60, 0.0, 45, 0.0, 70, 0.0, -1, True), (90, 0.1, 4, 0.0, 50, 0.0, -1, True), (110, 0.0, 80, 0.0, 6, 0.0, -1, True),
+    (45, 0.0, 8, 0.0, 60, 0.0, -1, True), (150, 0.0, 0, 0.0, 0, 0.0, -1, True),
+    (12, 0.0, 90, 0.0, 0, 0.0, -1, False), (2, 0.0, 50, 0.0, 40, 0.0, -1, False), (16, 0.0, 60, 0.0, 3, 0.0, -1, False),
+    (8, 0.0, 1, 1.0, 60, 0.0, -1, False), (1, 1.0, 1, 1.0, 1, 1.0, -1, False), (20, 0.0, 22, 0.0, 2, 0.0, -1, False),
+    (30, 0.9, 3, 1.0, 5, 1.0, -1, False), (4, 0.0, 0, 0.0, 6, 1.0, -1, False),
+    # Comments and advertisements read like articles.
+    (22, 0.0, 2, 0.0, 1, 0.0, -2, False), (60, 0.0, 45, 0.0, 70, 0.0, -2, False), (8, 0.0, 1, 1.0, 10, 0.0, -2, False),
+    (150, 0.0, 3, 0.0, 90, 0.0, -2, False), (3, 0.0, 60, 0.0, 50, 0.0, -2, False), (5, 1.0, 4, 1.0, 6, 1.0, -2, False),
 ]
-#: The same with the block's area before the class: 1 in an article, -1 in its surroundings, 0 unmarked.
-#: A marked area settles the class.
-EXAMPLES = [(*row[:-1], area, area > 0 if area else row[-1]) for row in UNMARKED for area in (-1, 0, 1)]
 
 
 def grow_tree(rows: list[tuple]) -> tuple | bool:
@@ -121,10 +139,19 @@ class _Blocks:
 
     def _area(self, tag: str, attrs: str) -> int:
         around = self._open[-1][1] if self._open else 0
-        named = [_NAMES[w] for value in _NAMED(attrs) for w in _WORDS(value.lower()) if w in _NAMES]
-        own = max(named, default=_AREAS.get(tag, 0))
-        if own == 1 and around == -1 or tag == "header" and around == 1:
-            return around  # a comment may be an article of its own; an article's header holds its title
+        if tag in ("html", "body"):  # their classes describe the whole page
+            return around
+        names = [_WORDS(name) for value in _NAMED(attrs) for name in value.lower().split()]
+        if tag == "main":
+            return 1
+        if tag == "article":  # its classes may list topics; a comment may be an article of its own
+            return -2 if around == -2 or any(_NAMES.get(words[0]) == -2 for words in names if words) else 1
+        named = [_NAMES[w] for words in names if _STATES.isdisjoint(words) for w in words if w in _NAMES]
+        own = min(named, default=_AREAS.get(tag, 0))
+        if around == -2 or tag == "header" and around == 1:
+            return around  # an article's header holds its title
+        if own == 1 and around == -1:
+            return 0
         return own or around
 
     def _end_block(self) -> None:

@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 
 from tessera.llm.byte_bpe import SPLIT_PATTERN, encode_texts, read_ranks
-from tessera.llm.html_text import extract_main_text
+from tessera.llm.html_text import EXAMPLES, extract_main_text, grow_tree, main_text
 from tessera.llm.language_id import identify_languages
 from tessera.llm.quality_classifier import score_quality
 from tessera.llm.quality_rules import judge_quality
@@ -114,6 +114,26 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) and r.url == f"u{r.page_id}" for r in got.values())
 
 
+def _article(html):
+    return main_text(html, grow_tree(EXAMPLES))
+
+
+def test_marks_are_a_hint_only():
+    """The pages are made up for this test."""
+    long = "This paragraph tells the story at some length, so that it reads like the body of an article and not a label."
+    more = f"{long} {long} {long}"
+    story = f"<p>{long}</p><p>{more}</p>"
+    text = f"{long}\n\n{more}"
+    for wrapper in ("form id=aspnetForm", "body class=has-sidebar", "div class='sidebar layout'", "div class=with-comments"):
+        assert _article(f"<{wrapper}><article>{story}</article></{wrapper.split()[0]}>") == text, wrapper
+    assert _article(f"<form id=aspnetForm><div>{more}</div><div>{more}</div></form>") == f"{more}\n\n{more}"
+    links = "".join(f"<li><a href=/{i}>Part {i}</a></li>" for i in range(9))
+    around = f"<{{0}} class=main-nav><ul>{links}</ul></{{0}}><{{1}}>{story}</{{1}}><div class={{2}}><p>{more}</p><p>{long}</p></div>"
+    assert _article(around.format("nav", "article", "post-comments")) == text
+    assert _article(f"<article>{story}<ul>{links}</ul></article>") == text
+    assert _article(f"<div><ul>{links}</ul></div><div>{story}</div><div>About us</div>") == text
+
+
 def test_urls_by_rule_and_by_template(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
     urls = [
