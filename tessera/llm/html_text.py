@@ -16,7 +16,11 @@ from pyspark.sql import DataFrame
 from tessera.llm.batches import map_text
 
 #: Elements whose content is never text of the page.
-_SILENT = frozenset("script style noscript template head title svg math object iframe canvas audio video button select textarea option datalist".split())
+_SILENT = frozenset("script style noscript template head title svg math object iframe canvas audio video button select textarea datalist".split())
+#: Those in which other tags mean nothing to the page around them.
+_SEALED = frozenset("noscript template svg math object select".split())
+#: Elements that may stand in a page's head; any other one, or text, ends it.
+_HEAD = frozenset("base basefont bgsound head link meta noscript script style template title".split())
 #: Elements that stand within a line of text.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp "
@@ -120,7 +124,7 @@ class _Blocks:
         self._open: list[tuple[str, int]] = []
         self._depth: Counter[str] = Counter()
         self._text: list[str] = []
-        self._linked = self._links = self._silent = 0
+        self._linked = self._links = self._silent = self._sealed = 0
         at = 0
         while found := _MARKUP.search(html, at):
             self._add(html[at : found.start()])
@@ -130,8 +134,7 @@ class _Blocks:
                 self._end(tag.lower())
             elif tag:
                 tag = tag.lower()
-                self._start(tag, attrs)
-                if tag in _RAW:
+                if self._start(tag, attrs, found[0].endswith("/>")) and tag in _RAW:
                     end = _RAW[tag].search(html, at)
                     at = end.start() if end else len(html)
         self._add(html[at:])
@@ -154,45 +157,63 @@ class _Blocks:
             return 0
         return own or around
 
-    def _end_block(self) -> None:
+    def _end_block(self, area: int | None = None) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.blocks.append((text, min(1.0, self._linked / len(text)), self._open[-1][1] if self._open else 0))
+            if area is None:
+                area = self._open[-1][1] if self._open else 0
+            self.blocks.append((text, min(1.0, self._linked / len(text)), area))
         self._text, self._linked = [], 0
 
-    def _start(self, tag: str, attrs: str) -> None:
-        if tag == "br":
+    def _close(self) -> str:
+        """Close the innermost open element."""
+        tag, _ = self._open.pop()
+        self._depth[tag] -= 1
+        self._silent -= tag in _SILENT
+        self._sealed -= tag in _SEALED
+        return tag
+
+    def _start(self, tag: str, attrs: str, slashed: bool) -> bool:
+        """Open an element and tell whether it has content; a slash ends only drawings, formulas and their parts."""
+        if tag == "body":  # ends what was left open before it
+            while self._silent:
+                self._close()
+        elif self._open and self._open[-1][0] == "head" and tag not in _HEAD:
+            self._close()
+        if tag == "br" and not self._silent:
             self._text.append(" ")
-        if tag in _VOID:
-            return
-        if tag == "body":  # ends a head that was left open
-            self._silent = 0
-        if tag in _SILENT:
-            self._silent += 1
-        elif tag == "a":
-            self._links += 1
-        if tag not in _INLINE and not self._silent:
-            self._end_block()
-            if tag == "p" and self._open and self._open[-1][0] == "p":  # paragraphs don't nest
-                self._open.pop()
-                self._depth["p"] -= 1
-            self._open.append((tag, self._area(tag, attrs)))
+        if tag in _VOID or slashed and (tag in ("svg", "math") or self._depth["svg"] or self._depth["math"]):
+            return False
+        if tag == "a" and not self._silent:
+            self._links = 1  # links don't nest
+        silent = tag in _SILENT
+        if silent or tag not in _INLINE and not self._sealed:
+            if not silent and not self._silent:
+                self._end_block()
+            if tag in ("p", "button", "select") and self._open and self._open[-1][0] == tag:  # nor do these
+                self._close()
+            around = self._open[-1][1] if self._open else 0
+            self._open.append((tag, around if silent or self._silent else self._area(tag, attrs)))
             self._depth[tag] += 1
+            self._silent += silent
+            self._sealed += tag in _SEALED
+        return True
 
     def _end(self, tag: str) -> None:
-        if tag in _SILENT:
-            self._silent = max(0, self._silent - 1)
-        elif tag == "a":
-            self._links = max(0, self._links - 1)
-        elif tag not in _INLINE and not self._silent:
-            self._end_block()
-            while self._depth[tag]:
-                closed, _ = self._open.pop()
-                self._depth[closed] -= 1
-                if closed == tag:
-                    break
+        silent = tag in _SILENT
+        if tag == "a":
+            self._links = 0
+        elif silent or tag not in _INLINE and not self._sealed:
+            area = self._open[-1][1] if self._open else 0
+            if self._depth[tag]:  # what is open inside ends with it
+                while self._close() != tag:
+                    pass
+            if not silent and not self._silent:
+                self._end_block(area)
 
     def _add(self, text: str) -> None:
+        if self._open and self._open[-1][0] == "head" and text.strip():
+            self._close()
         if text and not self._silent:
             text = unescape(text)
             self._text.append(text)

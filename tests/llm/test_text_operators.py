@@ -134,6 +134,20 @@ def test_marks_are_a_hint_only():
     assert _article(f"<div><ul>{links}</ul></div><div>{story}</div><div>About us</div>") == text
 
 
+def test_text_after_elements_without_text():
+    """The pages are made up for this test."""
+    long = "This paragraph tells the story at some length, so that it reads like the body of an article and not a label."
+    for silent in (
+        "<select><option>A<option>B</select>", "<datalist><option value=a></datalist>", "<svg/>", "<svg><g><path d=x /><title/></g></svg>",
+        "<math/>", "<noscript><svg></noscript>", "<svg></div></svg>", "<div><button>Go</div>", "<button><div>Go</div></button>",
+        "<select><option>A<select><option>B</select>",
+    ):
+        assert _article(f"<article><p>{long}</p>{silent}<p>{long}</p></article>") == f"{long}\n\n{long}", silent
+    assert _article(f"<html><head><title>no</title><meta charset=x><article><p>{long}</p></article>") == long
+    assert _article(f"<head><style>p {{}}</style>\n{long}") == long
+    assert _article(f"<article><p>One <svg><g><text>no</text></g></svg> two <button><p>no</p></button> three: {long}</p>") == f"One two three: {long}"
+
+
 def test_urls_by_rule_and_by_template(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
     urls = [
