@@ -1,7 +1,7 @@
 """Judge urls by host and path rules and, where none fits, by the record of their path template.
 
-The urls of a host form a tree of path segments.  Segments that vary from page to page become
-wildcards, so that the tree keeps the site's layout rather than its pages.  Branches under the same
+The urls of a host form a tree of path segments.  Segments that seldom recur become wildcards, unless
+their labels tell them from the others, so that the tree keeps the site's layout rather than its pages.  Branches under the same
 parent that are labelled alike are merged, which gives each more labels to be judged by, and a
 template is rejected when its share of bad labels, smoothed towards that of all urls, is too high.
 """
@@ -41,21 +41,40 @@ def _layout(path: Column) -> Column:
     return F.regexp_replace(plain, r"[0-9]+", "*")
 
 
-def path_templates(urls: DataFrame, least_share: float = 0.02, alike: float = 2.0, strength: float = 20.0) -> DataFrame:
+def _together() -> Column:
+    """Bad share of all siblings, from their sums ``all_bad`` and ``all_labels``."""
+    return F.coalesce(F.col("all_bad") / F.nullif("all_labels", F.lit(0)), F.lit(0.0))
+
+
+def _distance(labels: str, bad: str) -> Column:
+    """How far a number of bad labels lies from what the share of all siblings lets expect."""
+    return F.abs(F.col(bad) - _together() * F.col(labels))
+
+
+def _error(labels: str) -> Column:
+    """Standard error of the number of bad labels among so many."""
+    return F.sqrt(_together() * (1 - _together()) * F.col(labels))
+
+
+def path_templates(urls: DataFrame, least_urls: int = 20, alike: float = 2.0, strength: float = 20.0) -> DataFrame:
     """Path templates of all hosts and their records: ``host``, ``layout``, ``template`` and ``bad_share``.
 
     ``urls`` has ``host``, ``path`` and ``bad`` (null where unlabelled).  A segment is a wildcard if
-    fewer than ``least_share`` of the host's urls have it at that depth.  A branch merges with its
-    siblings if its bad share lies within ``alike`` standard errors of theirs together.  ``strength``
+    fewer than ``least_urls`` of the host's urls have it at that depth and its bad share is like that of
+    all of them.  A branch merges with its siblings if its bad share is like theirs together.  Shares are
+    alike if they lie within ``alike`` standard errors.  ``strength``
     is the number of labels that the share over all urls counts for in ``bad_share``.
     """
     layouts = urls.groupBy("host", _layout(F.col("path")).alias("layout")).agg(
         F.count("*").alias("urls"), F.count("bad").alias("labels"), F.count_if("bad").alias("bad")
     )
-    steps = layouts.select("host", "layout", "urls", F.posexplode(F.split("layout", "/")).alias("depth", "segment"))
-    seen = steps.groupBy("host", "depth", "segment").agg(F.sum("urls").alias("seen"))
-    share = F.col("seen") / F.sum("seen").over(Window.partitionBy("host", "depth"))
-    kept = seen.select("host", "depth", "segment", ((share >= least_share) | (F.col("segment") == "")).alias("fixed"))
+    steps = layouts.select("*", F.posexplode(F.split("layout", "/")).alias("depth", "segment"))
+    seen = steps.groupBy("host", "depth", "segment").agg(*[F.sum(x).alias(x) for x in ("urls", "labels", "bad")])
+    level = seen.groupBy("host", "depth").agg(F.sum("labels").alias("all_labels"), F.sum("bad").alias("all_bad"))
+    # A count can't come closer to its expectation than half a label, which matters where labels are few.
+    differs = _distance("labels", "bad") - 0.5 > alike * _error("labels")
+    fixed = (F.col("urls") >= least_urls) | (F.col("segment") == "") | differs
+    kept = seen.join(level, ["host", "depth"]).select("host", "depth", "segment", fixed.alias("fixed"))
     in_order = F.array_sort(F.collect_list(F.struct("depth", F.when(F.col("fixed"), F.col("segment")).otherwise("*").alias("name"))))
     trees = steps.join(kept, ["host", "depth", "segment"]).groupBy("host", "layout").agg(in_order["name"].alias("names"))
 
@@ -75,9 +94,7 @@ def path_templates(urls: DataFrame, least_share: float = 0.02, alike: float = 2.
         "*", total("labels", "branch").alias("own_labels"), total("bad", "branch").alias("own_bad"),
         total("labels", "parent").alias("all_labels"), total("bad", "parent").alias("all_bad"),
     ).crossJoin(F.broadcast(prior))
-    together = F.coalesce(F.col("all_bad") / F.nullif("all_labels", F.lit(0)), F.lit(0.0))
-    error = F.sqrt(together * (1 - together) * F.col("own_labels"))
-    merged = F.abs(F.col("own_bad") - together * F.col("own_labels")) <= alike * error
+    merged = _distance("own_labels", "own_bad") <= alike * _error("own_labels")
     bad, labels = (F.when(merged, F.col(f"all_{x}")).otherwise(F.col(f"own_{x}")) for x in ("bad", "labels"))
     return record.select(
         "host", "layout", F.when(merged, F.col("parent")).otherwise(F.col("branch")).alias("template"),

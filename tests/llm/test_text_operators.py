@@ -167,3 +167,14 @@ def test_urls_by_rule_and_by_template(spark):
     assert {(got[100 + i].verdict, got[100 + i].template) for i in range(100)} == {("block", "/spam/*.html")}
     assert {got[200 + i].verdict for i in range(200)} == {"allow"}
     assert filter_urls(df.where("false"), df.where("false"), rules).count() == 0
+
+
+def test_bad_sections_of_a_host_with_many(spark):
+    urls = [(f"http://big.com/part{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}/{j}", i == 37) for i in range(100) for j in range(60)]
+    urls += [(f"http://big.com/few/{j}", True) for j in range(15)]
+    urls += [(f"http://big.com/news/{''.join(chr(97 + int(d)) for d in str(j))}", False) for j in range(1000)]
+    df = spark.createDataFrame([(i, u, bad) for i, (u, bad) in enumerate(urls)], "page_id long, url string, bad boolean")
+    got = filter_urls(df, df, {}).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {i for i, (u, bad) in enumerate(urls) if bad and "/few/" not in u}
+    assert {r.template for r in got if "/few/" in r.path} == {"/few/*"}
+    assert {r.template for r in got if "/news/" in r.path} == {"/news/*"}
