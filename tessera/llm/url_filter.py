@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -86,20 +86,17 @@ def path_templates(urls: DataFrame, least_urls: int = 20, alike: float = 2.0, st
         F.array_join(F.transform("names", lambda name, i: F.when(i == last, "*").otherwise(name)), "/").alias("parent"),
     )
 
-    def total(column: str, *by: str) -> Column:
-        return F.sum(column).over(Window.partitionBy("host", *by))
-
+    # Sums are joined back rather than taken in windows, which would bring all layouts of a host together.
+    own = names.groupBy("host", "branch", "parent").agg(F.sum("labels").alias("own_labels"), F.sum("bad").alias("own_bad"))
+    siblings = own.groupBy("host", "parent").agg(F.sum("own_labels").alias("all_labels"), F.sum("own_bad").alias("all_bad"))
     prior = layouts.agg((F.sum("bad") / F.nullif(F.sum("labels"), F.lit(0))).alias("prior"))
-    record = names.select(
-        "*", total("labels", "branch").alias("own_labels"), total("bad", "branch").alias("own_bad"),
-        total("labels", "parent").alias("all_labels"), total("bad", "parent").alias("all_bad"),
-    ).crossJoin(F.broadcast(prior))
     merged = _distance("own_labels", "own_bad") <= alike * _error("own_labels")
     bad, labels = (F.when(merged, F.col(f"all_{x}")).otherwise(F.col(f"own_{x}")) for x in ("bad", "labels"))
-    return record.select(
-        "host", "layout", F.when(merged, F.col("parent")).otherwise(F.col("branch")).alias("template"),
+    record = own.join(siblings, ["host", "parent"]).crossJoin(F.broadcast(prior)).select(
+        "host", "branch", F.when(merged, F.col("parent")).otherwise(F.col("branch")).alias("template"),
         ((bad + strength * F.coalesce("prior", F.lit(0.0))) / (labels + strength)).alias("bad_share"),
     )
+    return names.join(record, ["host", "branch"]).select("host", "layout", "template", "bad_share")
 
 
 def filter_urls(

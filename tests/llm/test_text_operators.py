@@ -12,7 +12,7 @@ from tessera.llm.html_text import EXAMPLES, extract_main_text, grow_tree, main_t
 from tessera.llm.language_id import identify_languages
 from tessera.llm.quality_classifier import score_quality
 from tessera.llm.quality_rules import judge_quality
-from tessera.llm.url_filter import filter_urls
+from tessera.llm.url_filter import filter_urls, path_templates
 
 ODD = [None, "", " \n\t ", "x", "é" * 20_000, "word " * 30_000, "1234 !!", "a\nb\na\n\na"]
 
@@ -178,3 +178,8 @@ def test_bad_sections_of_a_host_with_many(spark):
     assert {r.page_id for r in got if r.verdict == "block"} == {i for i, (u, bad) in enumerate(urls) if bad and "/few/" not in u}
     assert {r.template for r in got if "/few/" in r.path} == {"/few/*"}
     assert {r.template for r in got if "/news/" in r.path} == {"/news/*"}
+
+
+def test_templates_need_no_window_over_a_host(spark):
+    urls = spark.createDataFrame([("a.org", "/x/1", True)], "host string, path string, bad boolean")
+    assert "Window" not in path_templates(urls)._jdf.queryExecution().optimizedPlan().toString()
