@@ -23,6 +23,8 @@ _SYMBOLS = b"#*$%&|<>"
 _SPACE = b" \t\n\r\x0b\x0c"
 _WINDOW = 5
 _CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]").findall
+#: Runs of letters, digits and the signs of base64.
+_ENCODED = re.compile(rb"[A-Za-z0-9+/=_-]+").findall
 _LETTERS = re.compile(r"[^\W\d_]").findall
 
 
@@ -48,8 +50,12 @@ def _stuttering(text: bytes, words: list[bytes]) -> bool:
 
 
 def _endless_words(text: bytes, words: list[bytes]) -> bool:
-    """Words of over forty bytes on average: encoded data, or text without spaces."""
-    return len(text) - text.count(b" ") > 40 * len(words)
+    """Over forty characters per word in unbroken runs as long as that: encoded data, or Latin text without spaces.
+
+    Scripts that are written without spaces have no such runs.
+    """
+    runs = (len(run) for word in words if len(word) > 40 for run in _ENCODED(word))
+    return sum(n for n in runs if n > 40) > 40 * len(words)
 
 
 #: Each rule tells whether it rejects a text, given as UTF-8 bytes and as its words.

@@ -60,6 +60,15 @@ def test_quality_measures_equal_plain_counts(spark):
     assert judge_quality(_docs(spark, [])).count() == 0
 
 
+def test_scripts_without_spaces_are_no_encoded_data(spark):
+    """The texts are made up for this test."""
+    random.seed(4)
+    prose = " ".join("".join(map(chr, random.choices(range(0x4E00, 0x9FA0), k=25))) + "。" for _ in range(14))
+    encoded = " ".join("".join(random.choices("abcdefghijkLMNOPQRSTUV0123456789+/", k=76)) for _ in range(14))
+    got = {r.doc_id: r for r in judge_quality(_docs(spark, [prose, encoded])).collect()}
+    assert [(got[i].base_failed, got[i].kept) for i in range(2)] == [(False, True), (False, False)]
+
+
 @pytest.fixture(scope="module")
 def sentences():
     """Made-up sentences of two invented languages; every fourth is spoilt by symbols."""
