@@ -118,8 +118,8 @@ def nearest_vectors(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the vectors
     as they are, in double precision; ties go to the smaller id.  A query never finds its own id.
-    Vectors that are null or zero, hold null or non-finite components, or are shorter than the
-    longest take no part, nor do null ids.  ``sample_rows`` vectors, picked by a hash of the id, tell how near
+    Vectors that are null or zero, hold null or non-finite components, or have another number of
+    components than most take no part, nor do null ids.  ``sample_rows`` vectors, picked by a hash of the id, tell how near
     a query's neighbours come; each of the ``tables`` then finds such a neighbour with the given ``chance``, so
     the two together find about 98 of 100, and nearer ones more surely.
     """
@@ -128,9 +128,11 @@ def nearest_vectors(
         F.col("id").isNotNull() & F.col(vector).isNotNull() & finite & F.exists(vector, lambda x: x != 0)
     )
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
-    size, longest, rows = usable.agg(F.max(F.size("vector")), F.max(norm), F.count("*")).first()
-    if not rows:
+    sizes = usable.groupBy(F.size("vector").alias("size")).agg(F.max(norm).alias("longest"), F.count("*").alias("rows"))
+    commonest = sizes.orderBy(F.desc("rows"), F.desc("size")).first()
+    if not commonest:
         return df.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
+    size, longest, rows = commonest
     usable = usable.where(F.size("vector") == size)
     sample = bounded_sample(usable.withColumn("_all", F.lit(0)), "_all", sample_rows, F.xxhash64("id", F.lit(13)))
     near = np.array([r["vector"] for r in sample], float)

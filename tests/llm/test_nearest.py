@@ -39,3 +39,9 @@ def test_odd_vectors(spark):
     assert [(r.vec_id, r.score) for r in got if r.query_id == 0] == [(1, 2.0), (2, 2.0), (8, -1.0)]
     assert {r.query_id for r in got} == {0, 1, 2, 8}
     assert nearest_vectors(df.where("false"), "true").count() == 0
+
+
+def test_one_vector_with_a_component_too_many(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(6)] + [(6, [1.0, 1.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert {r.query_id for r in nearest_vectors(df, "true", k=5).collect()} == set(range(6))
