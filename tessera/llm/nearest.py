@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.sampling import bounded_sample
+from tessera.session import cut_lineage
 
 #: Width of a projection's intervals, in lengths of the longest vector.
 WIDTH = 1.5
@@ -27,6 +28,8 @@ WIDTH = 1.5
 _REACH = 4
 #: Found pairs that a task holds before it keeps only the best of each query.
 _FOUND = 1 << 20
+#: Vectors in a block where a query is compared with all of them.
+_BLOCK = 1024
 _BLOCKS = "place bigint, ids binary, vectors binary"
 _PAIRS = "query_id bigint, vec_id bigint, score double"
 
@@ -121,7 +124,8 @@ def nearest_vectors(
     Vectors that are null or zero, hold null or non-finite components, or have another number of
     components than most take no part, nor do null ids.  ``sample_rows`` vectors, picked by a hash of the id, tell how near
     a query's neighbours come; each of the ``tables`` then finds such a neighbour with the given ``chance``, so
-    the two together find about 98 of 100, and nearer ones more surely.
+    the two together find about 98 of 100, and nearer ones more surely.  A query that finds fewer than ``k``,
+    or than there are, is compared with all vectors.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     usable = df.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), F.expr(is_query).alias("asks")).where(
@@ -191,7 +195,33 @@ def nearest_vectors(
     queries = usable.where("asks").select("id", "vector").mapInArrow(visits, _BLOCKS)
     queries = queries.toDF("place", "asked", "queries")
     pairs = queries.join(usable.select("id", "vector").mapInArrow(blocks, _BLOCKS), "place").drop("place")
-    found = pairs.mapInArrow(compare, _PAIRS).distinct()
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        places = found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        return places.select("query_id", "rank", "vec_id", "score")
+
+    near_ones = cut_lineage(ranked(pairs.mapInArrow(compare, _PAIRS)))
+    full = near_ones.where(F.col("rank") == min(k, rows - 1)).select(F.col("query_id").alias("id"))
+    short = cut_lineage(usable.where("asks").select("id", "vector").join(full, "id", "left_anti"))
+    if short.isEmpty():
+        return near_ones
+
+    def cut(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, vectors = batch.column(0).to_numpy(), _matrix(batch.column(1), size)
+            rows = _without_spare_copies(ids, vectors, most) if len(ids) else np.empty(0, int)
+            for start in range(0, len(rows), _BLOCK):
+                part = rows[start : start + _BLOCK]
+                yield _packed(ids, vectors, np.zeros(len(part), np.int64), part)
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return cut(batches, k + 1)
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return cut(batches, 1 << 62)  # every copy asks for itself
+
+    asking = short.mapInArrow(asked, _BLOCKS).select(F.col("ids").alias("asked"), F.col("vectors").alias("queries"))
+    every = usable.select("id", "vector").mapInArrow(whole, _BLOCKS).select("ids", "vectors")
+    completed = ranked(asking.crossJoin(every).mapInArrow(compare, _PAIRS))
+    return near_ones.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").union(completed)

@@ -45,3 +45,12 @@ def test_one_vector_with_a_component_too_many(spark):
     rows = [(i, [1.0, float(i)]) for i in range(6)] + [(6, [1.0, 1.0, 1.0])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert {r.query_id for r in nearest_vectors(df, "true", k=5).collect()} == set(range(6))
+
+
+def test_few_vectors_are_all_found(spark):
+    rng = np.random.default_rng(5)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.standard_normal((18, 24)))], "vec_id long, embedding array<double>")
+    for chance in (0.85, 0.01):
+        got = nearest_vectors(df, "true", k=20, chance=chance).collect()
+        assert sorted((r.query_id, r["rank"]) for r in got) == [(i, rank) for i in range(18) for rank in range(1, 18)]
+        assert len({(r.query_id, r.vec_id) for r in got}) == 18 * 17
