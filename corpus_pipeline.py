@@ -21,32 +21,44 @@ from tessera.llm.simhash import near_duplicate_groups
 from tessera.session import scratch_path, table
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is among the given ones; a null id matches a null id."""
-    ids = ids.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(ids, docs.doc_id.eqNullSafe(ids._kept), "left_semi")
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which only equal rows share; it is in order of the ids, null last.
+
+    Ids may be null or repeated.  The key follows from the row alone, so it is the same whenever it is computed.
+    """
+    nulls = [F.col(c).isNull() for c in docs.columns]  # the hash passes over nulls
+    return docs.withColumn("_row", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(*docs.columns, *nulls).alias("hash")))
+
+
+def _keep(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows whose key is among the chosen ones."""
+    return rows.join(chosen.select("_row").distinct(), "_row", "left_semi")
 
 
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a language: null texts, and texts without a letter."""
-    return _keep(docs, identify_languages(docs, docs).where("lang_pred <> 'und'"))
+    rows = _with_row_key(docs)
+    return _keep(rows, identify_languages(rows, rows, key="_row").where("lang_pred <> 'und'")).select(docs.columns)
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return _keep(docs, judge_quality(docs).where("kept"))
+    rows = _with_row_key(docs)
+    return _keep(rows, judge_quality(rows, key="_row").where("kept")).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id."""
-    groups = near_duplicate_groups(docs, width=3, max_bits=3)
-    return _keep(docs, groups.where("doc_id <=> component_id")).dropDuplicates(["doc_id"])
+    rows = _with_row_key(docs)
+    groups = near_duplicate_groups(rows, key="_row", width=3, max_bits=3)
+    return _keep(rows, groups.where("_row = component_id")).dropDuplicates(["_row"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents by the weights of their sources; one that is taken several times is repeated."""
-    taken = mix_sources(docs, SOURCE_WEIGHTS).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    chosen = docs.join(taken.where("_copies > 0"), docs.doc_id.eqNullSafe(F.col("_id")))
+    rows = _with_row_key(docs)
+    taken = mix_sources(rows, SOURCE_WEIGHTS, key="_row").groupBy("_row").agg(F.max("copies").alias("_copies"))
+    chosen = rows.join(taken.where("_copies > 0"), "_row")
     return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 

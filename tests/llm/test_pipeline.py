@@ -21,3 +21,15 @@ def test_empty_corpus(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small_dir).count() == 0
+
+
+def test_null_and_repeated_ids(spark, small_dir):
+    """The texts are made up for this test."""
+    schema = spark.read.parquet(f"{small_dir}/documents.parquet").schema
+    texts = [" ".join(f"{chr(97 + i)}{chr(97 + j)}word" for j in range(20)) for i in range(6)]
+    rows = [(None if i < 3 else 7, t, "en", "src1", len(t)) for i, t in enumerate(texts)]
+    bad = [(None, "too short", "en", "src1", 9), (7, "12 34", "en", "src1", 5)]
+    docs = spark.createDataFrame(rows + bad + rows[:1] + rows[-1:], schema)
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, small_dir).cache()
+    assert sorted(r.text for r in docs.collect()) == texts
