@@ -105,6 +105,8 @@ def _best(found: list[np.ndarray], k: int) -> list[np.ndarray]:
     query, vec, score = map(np.concatenate, zip(*found, strict=True))
     order = np.lexsort((vec, -score, query))
     query, vec, score = query[order], vec[order], score[order]
+    if not len(query):  # queries that met only themselves
+        return [query, vec, score]
     new = np.r_[True, (query[1:] != query[:-1]) | (vec[1:] != vec[:-1])]  # both tables may find a pair
     query, vec, score = query[new], vec[new], score[new]
     place = np.arange(len(query))

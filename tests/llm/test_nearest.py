@@ -54,3 +54,8 @@ def test_few_vectors_are_all_found(spark):
         got = nearest_vectors(df, "true", k=20, chance=chance).collect()
         assert sorted((r.query_id, r["rank"]) for r in got) == [(i, rank) for i in range(18) for rank in range(1, 18)]
         assert len({(r.query_id, r.vec_id) for r in got}) == 18 * 17
+
+
+def test_a_vector_alone(spark):
+    df = spark.createDataFrame([(1, [1.0, 2.0])], "vec_id long, embedding array<double>")
+    assert nearest_vectors(df, "true").count() == 0
