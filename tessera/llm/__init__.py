@@ -2,8 +2,8 @@
 
 Each module holds one operator over ordinary DataFrames: language identification, quality
 rules, a quality classifier, near-duplicate groups, url filters, main-text extraction, source
-mixing, sharding, nearest-neighbour search and byte-level BPE.  ``queries`` applies them, with
-production parameters, to whole tables of a folder.
+mixing, sharding, nearest-neighbour search, byte-level BPE, packing into sequences, clustering and
+dataset manifests.  ``queries`` applies them, with production parameters, to whole tables of a folder.
 """
 
 import sys

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 8 << 20
 
 
-def _slices(sizes: Sequence[int]) -> Iterator[tuple[int, int]]:
+def slices(sizes: Sequence[int]) -> Iterator[tuple[int, int]]:
     start = total = 0
     for i, n in enumerate(sizes):
         if i > start and total + n > SLICE_BYTES:
@@ -41,7 +41,7 @@ def map_text(
         for batch in batches:
             texts = batch.column(n_keep)
             sizes = pa.compute.binary_length(texts).fill_null(0).to_pylist()
-            for start, end in _slices(sizes) if sizes else ():
+            for start, end in slices(sizes) if sizes else ():
                 made = fn(texts.slice(start, end - start).to_pylist())
                 part = batch.slice(start, end - start)
                 arrays = [part.column(i) for i in range(n_keep)]

@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.byte_bpe import encode_texts
+from tessera.llm.clustering import cluster_vectors
 from tessera.llm.html_text import extract_main_text
 from tessera.llm.language_id import identify_languages
+from tessera.llm.manifest import dataset_manifest, fold, leaf_hash, proof
 from tessera.llm.mixing import mix_sources
 from tessera.llm.nearest import nearest_vectors
+from tessera.llm.packing import pack_documents
 from tessera.llm.quality_classifier import score_quality
 from tessera.llm.quality_rules import judge_quality
 from tessera.llm.sharding import shard_rows
@@ -104,3 +107,36 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
     return encode_texts(table(spark, data_dir, "documents"), ranks, with_ids=False)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in the training sequences of 2048 tokens."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
+    pieces = pack_documents(table(spark, data_dir, "documents"), ranks, size=2048, end_id=1)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, with how compact each of the 40 clusters is."""
+    found = cluster_vectors(table(spark, data_dir, "embeddings"), size=64, clusters=40, rounds=5)
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","), 256).alias("centroid_sha256"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's hash, its proof against the dataset's root, and whether a received copy passes.
+
+    The received copies stand for a careless transfer: half of the documents lost their line breaks.
+    """
+    documents = table(spark, data_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    damaged = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.lit(False))
+    received = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    documents = documents.withColumn("received_leaf", leaf_hash([*map(F.col, columns[:-1]), received]))
+    found = dataset_manifest(documents, columns, keep=["received_leaf"])
+    found = found.withColumn("folded_root", fold(F.col("received_leaf"), F.col("witness")))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(proof(F.col("witness")), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
