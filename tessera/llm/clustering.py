@@ -19,14 +19,19 @@ LARGEST = 1 << 26
 
 
 def _nearest(vector: str, centroids: list[list[int]]) -> Column:
-    """``distance`` to and number (``cluster``) of the nearest centroid; ties go to the smaller number."""
-    rows = F.from_json(F.lit(json.dumps(centroids)), "array<array<bigint>>")  # becomes one literal when the query is planned
+    """``distance`` to and number (``cluster``) of the nearest centroid; ties go to the smaller number.
 
-    def distance(centroid: Column) -> Column:
-        squares = F.zip_with(vector, centroid, lambda a, b: (a - b) * (a - b))
-        return F.aggregate(squares, F.lit(0).cast("long"), lambda total, x: total + x)
+    The squared distance of x and c is x.x + (1, x).(c.c, -2c), which takes one product per component.
+    """
+    rows = [[sum(x * x for x in c), *(-2 * x for x in c)] for c in centroids]
+    literal = F.from_json(F.lit(json.dumps(rows)), "array<array<bigint>>")  # becomes one literal when the query is planned
+
+    def dot(a: Column, b: Column) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0).cast("long"), lambda total, x: total + x)
 
-    return F.array_min(F.transform(rows, lambda c, i: F.struct(distance(c).alias("distance"), i.alias("cluster"))))
+    with_one = F.concat(F.array(F.lit(1).cast("long")), vector)
+    best = F.array_min(F.transform(literal, lambda c, i: F.struct(dot(with_one, c).alias("rest"), i.alias("cluster"))))
+    return F.struct((dot(F.col(vector), F.col(vector)) + best["rest"]).alias("distance"), best["cluster"].alias("cluster"))
 
 
 def cluster_vectors(
