@@ -104,6 +104,16 @@ def on_segment(e: Column, px: Column, py: Column) -> Column:
     return (orient(e["x1"], e["y1"], e["x2"], e["y2"], px, py) == 0) & _in_box(e, px, py)
 
 
+def segment_dist2(e: Column, px: Column, py: Column) -> Column:
+    """Squared distance from a point to a closed segment."""
+    dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+    length2 = dx * dx + dy * dy
+    t = F.when(length2 > 0, ((px - e["x1"]) * dx + (py - e["y1"]) * dy) / length2).otherwise(F.lit(0.0))
+    t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), t))
+    qx, qy = F.when(t == 1, e["x2"]).otherwise(e["x1"] + t * dx), F.when(t == 1, e["y2"]).otherwise(e["y1"] + t * dy)
+    return (px - qx) * (px - qx) + (py - qy) * (py - qy)
+
+
 def boxes_meet(a: Column, b: Column) -> Column:
     """Closed bounding boxes of two edges share a point."""
     return (

@@ -1,9 +1,9 @@
 """Query functions over a folder of raw layer tables.
 
 Each public function takes ``(spark, data_dir)``, reads the raw Parquet tables it needs
-from ``data_dir`` and returns a DataFrame.  Loaders and join jobs write their result, and the rows
-they reject with a reason, to new folders below ``out_dir`` (by default the session's shared
-folder) and return the written table.  A few others run small jobs while they are planned: extents,
+from ``data_dir`` and returns a DataFrame.  Loaders and join jobs store their result, and the rows
+they reject with a reason, below ``out_dir`` (by default the session's shared folder), in place of what
+an earlier run stored there, and return the written table.  A few others run small jobs while they are planned: extents,
 tilings and nearest-neighbour joins.  The loaders of
 ``tessera.sources.layers`` parse and validate the WKT; the operators of
 ``tessera.operators`` do the spatial work.
@@ -19,7 +19,7 @@ from tessera.operators import joins, ranges, tiles
 from tessera.operators.components import connected_components
 from tessera.operators.grid import candidate_pairs
 from tessera.operators.tracks import daily_distance, numbered, runs, utc_day
-from tessera.session import stored, table
+from tessera.session import parsed_once, stored, table
 from tessera.sources import layers as L
 
 # ----------------------------------------------------------------------------- layers
@@ -71,7 +71,7 @@ def _stored_layer(loaded: L.Loaded, name: str, out_dir: str | None) -> DataFrame
 
 
 def load_pois(spark, data_dir, out_dir: str | None = None):
-    return _stored_layer(L.load_pois(table(spark, data_dir, "pois")), "pois", out_dir)
+    return _stored_layer(L.load_pois(table(spark, data_dir, "pois"), parsed_once), "pois", out_dir)
 
 
 def load_poi_rejects(spark, data_dir):
@@ -83,11 +83,11 @@ def poi_latest_versions(spark, data_dir):
 
 
 def load_roads(spark, data_dir, out_dir: str | None = None):
-    return _stored_layer(L.load_roads(table(spark, data_dir, "roads")), "roads", out_dir)
+    return _stored_layer(L.load_roads(table(spark, data_dir, "roads"), parsed_once), "roads", out_dir)
 
 
 def load_parks(spark, data_dir, out_dir: str | None = None):
-    return _stored_layer(L.load_parks(table(spark, data_dir, "parks")), "parks", out_dir)
+    return _stored_layer(L.load_parks(table(spark, data_dir, "parks"), parsed_once), "parks", out_dir)
 
 
 def load_park_rejects(spark, data_dir):
@@ -95,16 +95,16 @@ def load_park_rejects(spark, data_dir):
 
 
 def load_lakes(spark, data_dir, out_dir: str | None = None):
-    return _stored_layer(L.load_lakes(table(spark, data_dir, "lakes")), "lakes", out_dir)
+    return _stored_layer(L.load_lakes(table(spark, data_dir, "lakes"), parsed_once), "lakes", out_dir)
 
 
 def load_rect_lines(spark, data_dir, out_dir: str | None = None):
-    written = _stored_layer(L.load_rect_lines(table(spark, data_dir, "rect_lines")), "rect_lines", out_dir)
+    written = _stored_layer(L.load_rect_lines(table(spark, data_dir, "rect_lines"), parsed_once), "rect_lines", out_dir)
     return written.select("rect_id", "xmin", "ymin", "xmax", "ymax", "is_rect")
 
 
 def load_gps_points(spark, data_dir, out_dir: str | None = None):
-    return _stored_layer(L.load_gps_points(table(spark, data_dir, "gps_points")), "gps_points", out_dir)
+    return _stored_layer(L.load_gps_points(table(spark, data_dir, "gps_points"), parsed_once), "gps_points", out_dir)
 
 
 def load_gps_rejects(spark, data_dir):
@@ -206,14 +206,20 @@ def window_range_job(spark, data_dir):
 # ----------------------------------------------------------------------------- joins
 
 
-_LOADERS = {"parks": L.load_parks, "lakes": L.load_lakes, "roads": L.load_roads, "pois": L.load_pois, "gps_points": L.load_gps_points}
+def _store_rejects(job: str, loaded: dict[str, L.Loaded], out_dir: str | None) -> None:
+    """Store the rows that a job's layers reject, and how many rows of each layer it accepts and rejects."""
+    counts = []
+    for layer, rows in loaded.items():
+        rejected = stored(rows.rejected, f"{job}_{layer}_rejects", out_dir)
+        n = [df.agg(F.count("*").alias("n")) for df in (rows.accepted, rejected)]
+        counts.append(n[0].crossJoin(n[1]).toDF("n_accepted", "n_rejected").select(F.lit(layer).alias("layer"), "n_accepted", "n_rejected"))
+    stored(ranges.union_all(counts), f"{job}_report", out_dir)
 
 
-def _stored_result(spark, data_dir, result: DataFrame, name: str, layers: list[str], out_dir: str | None) -> DataFrame:
-    """Write the rows that a job's layers reject, then its result."""
-    for layer in layers:
-        stored(_LOADERS[layer](table(spark, data_dir, layer)).rejected, f"{name}_{layer}_rejects", out_dir)
-    return stored(result, name, out_dir)
+def _load(spark, data_dir, *layers: str) -> dict[str, L.Loaded]:
+    """The given layers, each parsed once."""
+    loaders = {"parks": L.load_parks, "lakes": L.load_lakes, "roads": L.load_roads, "pois": L.load_pois, "gps_points": L.load_gps_points}
+    return {layer: loaders[layer](table(spark, data_dir, layer), parsed_once) for layer in layers}
 
 
 def _parks_pois(spark, data_dir):
@@ -222,40 +228,56 @@ def _parks_pois(spark, data_dir):
 
 
 def parks_pois_join_job(spark, data_dir, out_dir: str | None = None):
-    return _stored_result(spark, data_dir, _parks_pois(spark, data_dir), "parks_pois", ["parks", "pois"], out_dir)
+    loaded = _load(spark, data_dir, "parks", "pois")
+    _store_rejects("parks_pois", loaded, out_dir)
+    pairs = joins.intersects_join(poi_shapes(spark, data_dir), L.polygon_shapes(loaded["parks"].accepted, "park_id"), "point", "polygon")
+    return stored(pairs.select(F.col("r_id").alias("park_id"), F.col("l_id").alias("poi_id")), "parks_pois", out_dir)
 
 
 def parks_lakes_join_job(spark, data_dir, out_dir: str | None = None):
-    pairs = joins.intersects_join(park_shapes(spark, data_dir), lake_shapes(spark, data_dir), "polygon", "polygon")
-    pairs = pairs.select(F.col("l_id").alias("park_id"), F.col("r_id").alias("lake_id"))
-    return _stored_result(spark, data_dir, pairs, "parks_lakes", ["parks", "lakes"], out_dir)
+    loaded = _load(spark, data_dir, "parks", "lakes")
+    _store_rejects("parks_lakes", loaded, out_dir)
+    pairs = joins.intersects_join(
+        L.polygon_shapes(loaded["parks"].accepted, "park_id"), L.polygon_shapes(loaded["lakes"].accepted, "lake_id"), "polygon", "polygon")
+    return stored(pairs.select(F.col("l_id").alias("park_id"), F.col("r_id").alias("lake_id")), "parks_lakes", out_dir)
 
 
 def parks_roads_join_job(spark, data_dir, out_dir: str | None = None):
-    pairs = joins.intersects_join(road_shapes(spark, data_dir), park_shapes(spark, data_dir), "line", "polygon")
-    pairs = pairs.select(F.col("r_id").alias("park_id"), F.col("l_id").alias("road_id"))
-    return _stored_result(spark, data_dir, pairs, "parks_roads", ["parks", "roads"], out_dir)
+    loaded = _load(spark, data_dir, "parks", "roads")
+    _store_rejects("parks_roads", loaded, out_dir)
+    pairs = joins.intersects_join(
+        road_shapes(spark, data_dir), L.polygon_shapes(loaded["parks"].accepted, "park_id"), "line", "polygon")
+    return stored(pairs.select(F.col("r_id").alias("park_id"), F.col("l_id").alias("road_id")), "parks_roads", out_dir)
 
 
 def fixes_in_parks_job(spark, data_dir, out_dir: str | None = None):
-    fixes = L.distinct_fixes(table(spark, data_dir, "gps_points"))
+    loaded = _load(spark, data_dir, "parks", "gps_points")
+    _store_rejects("fixes_in_parks", loaded, out_dir)
     # The device travels through the join as part of the id, so the fixes are read once.
+    fixes = loaded["gps_points"].accepted.select("point_id", "device_id", "lon", "lat").distinct()
     fixes = fixes.withColumn("fix", F.struct("point_id", "device_id"))
-    pairs = joins.intersects_join(L.point_shapes(fixes, "fix", "lon", "lat"), park_shapes(spark, data_dir), "point", "polygon")
+    pairs = joins.intersects_join(
+        L.point_shapes(fixes, "fix", "lon", "lat"), L.polygon_shapes(loaded["parks"].accepted, "park_id"), "point", "polygon")
     counts = pairs.groupBy(F.col("r_id").alias("park_id")).agg(
         F.count("l_id").alias("n_fixes"), F.countDistinct("l_id.device_id").alias("n_devices")
     )
-    return _stored_result(spark, data_dir, counts, "fixes_in_parks", ["parks", "gps_points"], out_dir)
+    return stored(counts, "fixes_in_parks", out_dir)
 
 
-def _parks_lakes_within(spark, data_dir, d: float):
-    pairs = joins.distance_join(park_shapes(spark, data_dir), lake_shapes(spark, data_dir), "polygon", "polygon", d)
+def _within(park_rows: DataFrame, lake_rows: DataFrame, d: float) -> DataFrame:
+    shapes = L.polygon_shapes(park_rows, "park_id"), L.polygon_shapes(lake_rows, "lake_id")
+    pairs = joins.distance_join(*shapes, "polygon", "polygon", d)
     return pairs.select(F.col("l_id").alias("park_id"), F.col("r_id").alias("lake_id"), "dist2")
 
 
+def _parks_lakes_within(spark, data_dir, d: float):
+    return _within(parks(spark, data_dir), lakes(spark, data_dir), d)
+
+
 def parks_lakes_distance_join_job(spark, data_dir, d: float = 0.1, out_dir: str | None = None):
-    pairs = _parks_lakes_within(spark, data_dir, d)
-    return _stored_result(spark, data_dir, pairs, "parks_lakes_distance", ["parks", "lakes"], out_dir)
+    loaded = _load(spark, data_dir, "parks", "lakes")
+    _store_rejects("parks_lakes_distance", loaded, out_dir)
+    return stored(_within(loaded["parks"].accepted, loaded["lakes"].accepted, d), "parks_lakes_distance", out_dir)
 
 
 def buffered_range_join_job(spark, data_dir, r: float = 0.1):
@@ -299,8 +321,9 @@ def nearest_lake_per_park(spark, data_dir):
 
 
 def nearest_road_per_poi(spark, data_dir):
-    res = joins.knn_join(poi_shapes(spark, data_dir), road_shapes(spark, data_dir), "point", "line", 1)
-    return res.select(F.col("q_id").alias("poi_id"), F.col("t_id").alias("road_id"), "dist2")
+    # By segment: a long road's extent and first vertex say little about its distance.
+    res = joins.knn_join(poi_shapes(spark, data_dir), L.segment_shapes(roads(spark, data_dir)), "point", "line", 1)
+    return res.select(F.col("q_id").alias("poi_id"), F.col("t_id.road_id").alias("road_id"), "dist2")
 
 
 def count_per_query(spark, data_dir):

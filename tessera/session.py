@@ -1,7 +1,9 @@
 """Session helpers: tables, lineage cuts and places for what jobs write.
 
 Jobs write below ``spark.checkpoint.dir``, a folder that the whole cluster shares, unless they are
-given another one.  Every run writes to folders of its own, so a rerun never doubles or removes rows.
+given another one.  A stored table has a folder with one subfolder for each version and a list of them.
+A run writes a new version first and then adds it to the list, so readers see the old table or the new one, never a
+half-written one, and a run that stops leaves the old one in place.
 """
 
 from __future__ import annotations
@@ -9,10 +11,12 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import time
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -37,9 +41,31 @@ def scratch_path(spark: SparkSession, name: str, out_dir: str | None = None) ->
 
 
 def stored(df: DataFrame, name: str, out_dir: str | None = None, folders: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet, in one folder per value of ``folders``, and return the written table."""
-    path = scratch_path(df.sparkSession, name, out_dir)
+    """Replace the stored table ``name`` by ``df``, in one folder per value of ``folders``, and return what was written."""
+    spark = df.sparkSession
+    home = _home(spark, name, out_dir)
+    path = f"{home}/{uuid.uuid4().hex[:12]}"
     df.write.parquet(path, partitionBy=folders)
+    columns = [f"{c.name} {c.dataType.simpleString()}" for c in df.schema]
+    version = spark.range(1).select(F.lit(time.time_ns()).alias("version"), F.lit(path).alias("path"), F.lit(", ".join(columns)).alias("columns"))
+    version.coalesce(1).write.mode("append").parquet(f"{home}/versions")
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def current(spark: SparkSession, name: str, out_dir: str | None = None) -> DataFrame:
+    """The stored table ``name`` as the last finished run left it."""
+    latest = spark.read.parquet(f"{_home(spark, name, out_dir)}/versions").orderBy(F.desc("version")).first()
+    return spark.read.schema(latest["columns"]).parquet(latest["path"])
+
+
+def _home(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    return f"{out_dir or checkpoint_root(spark) + '/tessera'}/{name}"
+
+
+def parsed_once(df: DataFrame) -> DataFrame:
+    """Write rows that are costly to parse to a folder of this run, to be read as often as needed."""
+    path = scratch_path(df.sparkSession, "parsed")
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

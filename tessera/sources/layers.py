@@ -4,10 +4,13 @@ Every loader takes the raw DataFrame as read from storage and returns a ``Loaded
 pair of lazy DataFrames.  The accepted side keeps the geometry as plain columns
 (``parts``, ``pedges`` and the extent ``xmin, ymin, xmax, ymax``) next to the
 layer's attributes; the rejected side keeps the original text and a ``reason``.
+Both sides parse the text when they are read; a loader called with ``settle``, a function that stores
+a DataFrame and returns the stored one, parses it once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +21,13 @@ from tessera.functions import validity as V
 from tessera.functions import wkt as W
 
 
+Settle = Callable[[DataFrame], DataFrame]
+
+
+def _lazily(df: DataFrame) -> DataFrame:
+    return df
+
+
 @dataclass
 class Loaded:
     """Accepted rows and the quarantine of one layer."""
@@ -84,23 +94,24 @@ def split_polygons(parsed: DataFrame, id_col: str, text_col: str, keep: list[Col
     return Loaded(accepted, rejected)
 
 
-def load_parks(raw: DataFrame) -> Loaded:
+def load_parks(raw: DataFrame, settle: Settle = _lazily) -> Loaded:
     """Parks: POLYGON / MULTIPOLYGON text checked by the polygon rules; ``kind`` cleaned."""
-    parsed = parse_polygon_layer(raw, "wkt")
+    parsed = settle(parse_polygon_layer(raw, "wkt"))
     return split_polygons(parsed, "park_id", "wkt", [clean_label(F.col("kind")).alias("kind")])
 
 
-def load_lakes(raw: DataFrame) -> Loaded:
+def load_lakes(raw: DataFrame, settle: Settle = _lazily) -> Loaded:
     """Lakes: the park rules applied to ``lakes.wkt``; name and depth kept unchanged."""
-    parsed = parse_polygon_layer(raw, "wkt")
+    parsed = settle(parse_polygon_layer(raw, "wkt"))
     return split_polygons(parsed, "lake_id", "wkt", [F.col("name"), F.col("max_depth_m")])
 
 
-def load_roads(raw: DataFrame) -> Loaded:
+def load_roads(raw: DataFrame, settle: Settle = _lazily) -> Loaded:
     """Roads: LINESTRING / MULTILINESTRING text; at least two vertices per part."""
     df = W.parse_wkt(raw, "wkt", W.LINE_KINDS, out="_g")
     df = df.withColumn("reason", W.fence(F.coalesce(F.col("_g_reason"), G.line_problem(F.col("_g_parts")))))
     df = df.withColumn("parts", F.when(F.col("reason").isNull(), F.col("_g_parts"))).drop("_g_reason", "_g_parts")
+    df = settle(df)
     ok = _shape_columns(df.where(F.col("reason").isNull()), polygon=False)
     accepted = ok.select(
         "road_id", "n_parts", "n_vertices", "xmin", "ymin", "xmax", "ymax", "length",
@@ -110,9 +121,9 @@ def load_roads(raw: DataFrame) -> Loaded:
     return Loaded(accepted, rejected)
 
 
-def load_pois(raw: DataFrame) -> Loaded:
+def load_pois(raw: DataFrame, settle: Settle = _lazily) -> Loaded:
     """Pois: POINT text with two finite numbers; category trimmed and lower-cased."""
-    df = W.parse_wkt(raw, "wkt", W.POINT_KINDS, out="_p")
+    df = settle(W.parse_wkt(raw, "wkt", W.POINT_KINDS, out="_p"))
     v = F.col("_p_parts")[0][0][0]
     accepted = df.where(F.col("_p_reason").isNull()).select(
         "poi_id",
@@ -164,7 +175,7 @@ def merge_pois(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.withColumn("row", row).select("poi_id", "row.*", "action")
 
 
-def load_rect_lines(raw: DataFrame) -> Loaded:
+def load_rect_lines(raw: DataFrame, settle: Settle = _lazily) -> Loaded:
     """Bare WKT rectangle lines with a stable row id; polygon rules; ``is_rect`` flag.
 
     The id is the line's position in its file (``_metadata.row_index``) combined with
@@ -182,7 +193,7 @@ def load_rect_lines(raw: DataFrame) -> Loaded:
     df = df.join(ranks, "file_path").withColumn(
         "rect_id", F.shiftleft(F.col("file_rank").cast("long"), 40) + F.col("row_index")
     )
-    parsed = parse_polygon_layer(df, "line")
+    parsed = settle(parse_polygon_layer(df, "line"))
     ok = _shape_columns(parsed.where(F.col("reason").isNull()), polygon=True)
     ring = F.col("parts")[0][0]
     corners = F.slice(ring, 1, 4)
@@ -205,9 +216,9 @@ def load_rect_lines(raw: DataFrame) -> Loaded:
     return Loaded(accepted, rejected)
 
 
-def load_gps_points(raw: DataFrame) -> Loaded:
+def load_gps_points(raw: DataFrame, settle: Settle = _lazily) -> Loaded:
     """Fixes: ``lon,lat`` text with two finite numbers in range; repeated rows stay."""
-    df = raw.withColumn("_p", W.parse_lonlat(F.col("lonlat")))
+    df = settle(raw.withColumn("_p", W.parse_lonlat(F.col("lonlat"))))
     accepted = df.where(F.col("_p.reason").isNull()).select(
         "point_id", "device_id", "observed_at", "received_at",
         F.col("_p.lon").alias("lon"), F.col("_p.lat").alias("lat"),
@@ -254,6 +265,17 @@ def point_shapes(points: DataFrame, id_col: str, x: str = "x", y: str = "y") ->
     )
 
 
+def segment_shapes(roads: DataFrame) -> DataFrame:
+    """Every straight segment of the accepted roads as a line of its own; the id holds ``road_id`` and its place in the road."""
+    edges = roads.select("road_id", F.posexplode(F.flatten("pedges")).alias("place", "e"))
+    x1, y1, x2, y2 = (F.col(f"e.{c}") for c in ("x1", "y1", "x2", "y2"))
+    ends = F.array(F.struct(x1.alias("x"), y1.alias("y")), F.struct(x2.alias("x"), y2.alias("y")))
+    return edges.select(
+        F.struct("road_id", "place").alias("id"),
+        G.shape("line", F.array(F.array(ends)), F.array(F.array("e")), F.least(x1, x2), F.least(y1, y2), F.greatest(x1, x2), F.greatest(y1, y2)).alias("g"),
+    )
+
+
 def box_shapes(boxes: DataFrame, id_col: str) -> DataFrame:
     """Extent boxes (xmin..ymax columns) as closed polygon shapes."""
     x0, y0, x1, y1 = (F.col(c) for c in ("xmin", "ymin", "xmax", "ymax"))
