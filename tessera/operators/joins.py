@@ -135,7 +135,7 @@ def nearest_segment_within(points: DataFrame, segments: DataFrame, d: float) ->
         raise ValueError("distance must be >= 0")
     pairs = candidate_pairs(points, segments, margin=float(d), side=max(8.0 * d, 1e-3), factor=16)
     dist2 = G.segment_dist2(F.col("r_g.pedges")[0][0], F.col("l_g.xmin"), F.col("l_g.ymin"))
-    near = pairs.select(F.col("l_id").alias("id"), F.struct(dist2.alias("dist2"), F.col("r_id").alias("segment")).alias("near"))
+    near = pairs.select(F.col("l_id").alias("id"), F.struct(fence(dist2).alias("dist2"), F.col("r_id").alias("segment")).alias("near"))
     best = near.where(F.col("near.dist2") <= F.lit(float(d) * float(d))).groupBy("id").agg(F.min("near").alias("near"))
     return best.select("id", "near.segment", "near.dist2")
 
