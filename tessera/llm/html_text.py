@@ -1,8 +1,9 @@
 """Main text of web pages: flat text blocks, told apart by a decision tree.
 
 A page is cut into blocks of text.  Each block is described by its words and link density, by
-those of its neighbours and, as a hint, by the marked area of the page that it stands in.  A decision
-tree trained on a small labelled table says whether it belongs to the article.
+those of both its neighbours and, as a hint, by the marked area of the page that it stands in.  A decision
+tree trained on a small labelled table says whether it belongs to the article.  A mark such as a class name
+never decides alone: one that takes in most of the page's text is a wrapper around the article, whatever it is called.
 """
 
 from __future__ import annotations
@@ -27,23 +28,19 @@ _INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements, and words in a class, id or role, that tell the area of a page: 1 for the article, -1 for
-#: its surroundings and -2 for texts beside it, which can't be told from an article by their size.
-_AREAS = {**dict.fromkeys("article main".split(), 1), **dict.fromkeys("nav footer header form menu dialog".split(), -1), "aside": -2}
+#: Elements, and words in a class, id or role, that mark an area of a page: 1 for the article and -1 for its surroundings.
+_AREAS = {**dict.fromkeys("article main".split(), 1), **dict.fromkeys("nav footer header form menu dialog aside".split(), -1)}
 _NAMES = {
     **dict.fromkeys("article articlebody main post entry story".split(), 1),
     **dict.fromkeys(
-        "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies disclaimer footer form gdpr login "
-        "menu modal nav navbar navigation newsletter notice overlay pagination popup search share sharing sidebar signup "
-        "social subscribe tags toolbar widget".split(), -1,
-    ),
-    **dict.fromkeys(
-        "ad ads advert advertisement adverts comment comments disqus promo promoted recommended related replies reply respond "
-        "sponsor sponsored".split(), -2,
+        "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
+        "cookie cookies disclaimer disqus footer form gdpr login menu modal nav navbar navigation newsletter notice overlay "
+        "pagination popup promo promoted replies reply respond search share sharing sidebar signup social sponsor sponsored "
+        "subscribe tags toolbar widget".split(), -1,
     ),
 }
 #: Words in a class that tell what an element has or lacks, not what it is.
-_STATES = frozenset("has with no without open closed".split())
+_STATES = frozenset("has with no without open closed free enabled disabled".split())
 _WORDS = re.compile(r"[a-z]+").findall
 
 #: Words and link density of a block, of the block before and of the one after; the block's area; and
@@ -62,21 +59,20 @@ EXAMPLES = [
     (25, 0.9, 4, 1.0, 5, 1.0, 0, False), (40, 0.8, 30, 0.9, 0, 0.0, 0, False), (5, 0.0, 3, 1.0, 4, 1.0, 0, False),
     (9, 0.0, 80, 0.0, 2, 1.0, 0, False), (7, 0.1, 0, 0.0, 5, 0.9, 0, False), (10, 0.0, 45, 0.0, 0, 0.0, 0, False),
     (4, 0.0, 8, 0.0, 6, 0.0, 0, False), (12, 0.6, 50, 0.0, 55, 0.0, 0, False), (2, 0.0, 0, 0.0, 1, 1.0, 0, False),
+    (1, 1.0, 22, 0.0, 0, 0.0, 0, False), (8, 1.0, 40, 0.0, 50, 0.0, 0, False), (2, 1.0, 60, 0.0, 30, 0.0, 0, False),
     (7, 0.0, 1, 1.0, 11, 0.0, 0, False), (12, 0.0, 90, 0.0, 0, 0.0, 0, False), (3, 0.0, 1, 1.0, 9, 0.0, 0, False),
-    # In an article short blocks count as text too, but lists of links don't.
+    # In an article short blocks count as text too, and so does a link between texts, but lists of links don't.
     (9, 0.0, 5, 0.0, 60, 0.0, 1, True), (2, 0.0, 50, 0.0, 12, 0.0, 1, True), (1, 0.0, 2, 0.0, 22, 0.0, 1, True),
     (8, 0.0, 1, 1.0, 3, 0.0, 1, True), (5, 0.0, 0, 0.0, 0, 0.0, 1, True), (14, 0.3, 3, 0.0, 2, 1.0, 1, True),
     (70, 0.0, 9, 0.0, 12, 0.0, 1, True), (30, 0.1, 40, 0.0, 0, 0.0, 1, True), (12, 0.0, 90, 0.0, 0, 0.0, 1, True),
-    (3, 1.0, 4, 1.0, 2, 1.0, 1, False), (9, 0.9, 60, 0.0, 8, 1.0, 1, False), (2, 1.0, 35, 0.0, 0, 0.0, 1, False),
-    # In marked surroundings only long blocks do, as a mark may stand on a wrapper of the whole page.
-    (60, 0.0, 45, 0.0, 70, 0.0, -1, True), (90, 0.1, 4, 0.0, 50, 0.0, -1, True), (110, 0.0, 80, 0.0, 6, 0.0, -1, True),
-    (45, 0.0, 8, 0.0, 60, 0.0, -1, True), (150, 0.0, 0, 0.0, 0, 0.0, -1, True),
-    (12, 0.0, 90, 0.0, 0, 0.0, -1, False), (2, 0.0, 50, 0.0, 40, 0.0, -1, False), (16, 0.0, 60, 0.0, 3, 0.0, -1, False),
-    (8, 0.0, 1, 1.0, 60, 0.0, -1, False), (1, 1.0, 1, 1.0, 1, 1.0, -1, False), (20, 0.0, 22, 0.0, 2, 0.0, -1, False),
-    (30, 0.9, 3, 1.0, 5, 1.0, -1, False), (4, 0.0, 0, 0.0, 6, 1.0, -1, False),
-    # Comments and advertisements read like articles.
-    (22, 0.0, 2, 0.0, 1, 0.0, -2, False), (60, 0.0, 45, 0.0, 70, 0.0, -2, False), (8, 0.0, 1, 1.0, 10, 0.0, -2, False),
-    (150, 0.0, 3, 0.0, 90, 0.0, -2, False), (3, 0.0, 60, 0.0, 50, 0.0, -2, False), (5, 1.0, 4, 1.0, 6, 1.0, -2, False),
+    (2, 0.0, 1, 1.0, 21, 0.0, 1, True), (3, 0.0, 4, 1.0, 4, 0.0, 1, True), (6, 0.0, 2, 1.0, 90, 0.0, 1, True), (25, 0.0, 3, 1.0, 5, 1.0, 1, True),
+    (7, 1.0, 40, 0.0, 55, 0.0, 1, True), (2, 1.0, 12, 0.0, 8, 0.0, 1, True), (20, 1.0, 60, 0.1, 30, 0.0, 1, True), (4, 0.8, 9, 0.0, 70, 0.2, 1, True),
+    (3, 1.0, 4, 1.0, 2, 1.0, 1, False), (9, 0.9, 60, 0.0, 8, 1.0, 1, False), (2, 1.0, 35, 0.0, 3, 1.0, 1, False),
+    (3, 1.0, 2, 1.0, 50, 0.0, 1, False), (12, 0.9, 5, 1.0, 40, 0.0, 1, False), (6, 1.0, 7, 0.9, 0, 0.0, 1, False),
+    # In marked surroundings nothing does, long notices, comments and advertisements included.
+    (60, 0.0, 45, 0.0, 70, 0.0, -1, False), (150, 0.0, 3, 0.0, 90, 0.0, -1, False), (12, 0.0, 90, 0.0, 0, 0.0, -1, False),
+    (2, 0.0, 50, 0.0, 40, 0.0, -1, False), (8, 0.0, 1, 1.0, 60, 0.0, -1, False), (1, 1.0, 1, 1.0, 1, 1.0, -1, False),
+    (49, 0.0, 0, 0.0, 30, 0.0, -1, False), (5, 1.0, 40, 0.0, 60, 0.0, -1, False), (22, 0.0, 2, 0.0, 1, 0.0, -1, False),
 ]
 
 
@@ -117,11 +113,12 @@ _RAW = {tag: re.compile(rf"</{tag}(?![^\s/>])", re.I) for tag in ("script", "sty
 
 
 class _Blocks:
-    """Collects ``(text, share of it in links, area)`` for each block of a page."""
+    """Collects the text, the share of it in links and the marks around it for each block of a page."""
 
     def __init__(self, html: str):
-        self.blocks: list[tuple[str, float, int]] = []
-        self._open: list[tuple[str, int]] = []
+        self.blocks: list[tuple[str, float, tuple[int, ...]]] = []
+        self._marks: list[int] = []
+        self._open: list[tuple[str, tuple[int, ...]]] = []
         self._depth: Counter[str] = Counter()
         self._text: list[str] = []
         self._linked = self._links = self._silent = self._sealed = 0
@@ -140,29 +137,49 @@ class _Blocks:
         self._add(html[at:])
         self._end_block()
 
-    def _area(self, tag: str, attrs: str) -> int:
-        around = self._open[-1][1] if self._open else 0
+    def _around(self) -> tuple[int, ...]:
+        """Marks of all open elements, from the outermost on."""
+        return self._open[-1][1] if self._open else ()
+
+    def _marked(self, tag: str, attrs: str) -> tuple[int, ...]:
+        """The marks around a new element and its own."""
+        around = self._around()
         if tag in ("html", "body"):  # their classes describe the whole page
             return around
-        names = [_WORDS(name) for value in _NAMED(attrs) for name in value.lower().split()]
-        if tag == "main":
-            return 1
-        if tag == "article":  # its classes may list topics; a comment may be an article of its own
-            return -2 if around == -2 or any(_NAMES.get(words[0]) == -2 for words in names if words) else 1
-        named = [_NAMES[w] for words in names if _STATES.isdisjoint(words) for w in words if w in _NAMES]
-        own = min(named, default=_AREAS.get(tag, 0))
-        if around == -2 or tag == "header" and around == 1:
+        if tag == "header" and any(self._marks[m] > 0 for m in around):
             return around  # an article's header holds its title
-        if own == 1 and around == -1:
-            return 0
-        return own or around
+        names = [_WORDS(name) for value in _NAMED(attrs) for name in value.lower().split()]
+        if tag == "article":  # later words of its classes may list topics; a comment may be an article of its own
+            names = [words[:1] for words in names]
+        kinds = {_NAMES[w] for words in names if _STATES.isdisjoint(words) for w in words if w in _NAMES} | {_AREAS.get(tag, 0)} - {0}
+        for kind in sorted(kinds):
+            self._marks.append(kind)
+            around += (len(self._marks) - 1,)
+        return around
+
+    def areas(self) -> list[int]:
+        """For each block 1 in an article, -1 in its surroundings and 0 where no mark tells."""
+        words: Counter[int] = Counter()
+        inside: dict[int, tuple[int, ...]] = {}
+        for text, links, marks in self.blocks:
+            for i, mark in enumerate(marks):
+                inside[mark] = marks[:i]
+            words.update(dict.fromkeys((-1, *marks), len(text.split()) * (1 - links)))
+
+        def beside(mark: int) -> bool:
+            """Surroundings hold less than half of the text around them, or lie next to an article."""
+            articles = [m for m in inside if self._marks[m] > 0 and m != mark]
+            around = [m for m in inside[mark] if self._marks[m] > 0] or [-1]
+            return 2 * words[mark] < words[around[-1]] or any(
+                10 * words[m] > words[mark] for m in articles if mark not in inside[m] and m not in inside[mark])
+
+        apart = {mark for mark in inside if self._marks[mark] < 0 and beside(mark)}
+        return [-1 if apart.intersection(marks) else int(any(self._marks[m] > 0 for m in marks)) for _, _, marks in self.blocks]
 
-    def _end_block(self, area: int | None = None) -> None:
+    def _end_block(self, marks: tuple[int, ...] | None = None) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            if area is None:
-                area = self._open[-1][1] if self._open else 0
-            self.blocks.append((text, min(1.0, self._linked / len(text)), area))
+            self.blocks.append((text, min(1.0, self._linked / len(text)), self._around() if marks is None else marks))
         self._text, self._linked = [], 0
 
     def _close(self) -> str:
@@ -192,8 +209,7 @@ class _Blocks:
                 self._end_block()
             if tag in ("p", "button", "select") and self._open and self._open[-1][0] == tag:  # nor do these
                 self._close()
-            around = self._open[-1][1] if self._open else 0
-            self._open.append((tag, around if silent or self._silent else self._area(tag, attrs)))
+            self._open.append((tag, self._around() if silent or self._silent else self._marked(tag, attrs)))
             self._depth[tag] += 1
             self._silent += silent
             self._sealed += tag in _SEALED
@@ -204,12 +220,12 @@ class _Blocks:
         if tag == "a":
             self._links = 0
         elif silent or tag not in _INLINE and not self._sealed:
-            area = self._open[-1][1] if self._open else 0
+            marks = self._around()
             if self._depth[tag]:  # what is open inside ends with it
                 while self._close() != tag:
                     pass
             if not silent and not self._silent:
-                self._end_block(area)
+                self._end_block(marks)
 
     def _add(self, text: str) -> None:
         if self._open and self._open[-1][0] == "head" and text.strip():
@@ -227,7 +243,7 @@ def main_text(html: str, tree: tuple | bool) -> str:
     sizes = [(0, 0.0), *((len(text.split()), links) for text, links, _ in page.blocks), (0, 0.0)]
     return "\n\n".join(
         text
-        for i, (text, _, area) in enumerate(page.blocks)
+        for i, ((text, _, _), area) in enumerate(zip(page.blocks, page.areas(), strict=True))
         if _decide(tree, (*sizes[i + 1], *sizes[i], *sizes[i + 2], area))
     )
 
@@ -244,7 +260,7 @@ def extract_main_text(
 
     def make():
         def run(pages):
-            texts = [main_text((page or b"").decode(), tree) for page in pages]
+            texts = [main_text((page or b"").decode("utf-8", "replace"), tree) for page in pages]
             return texts, list(map(len, texts))
 
         return run

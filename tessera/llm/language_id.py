@@ -7,9 +7,8 @@ each has (a blended-spectrum presence kernel).  A few landmark texts stand for t
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from tessera.llm.sampling import bounded_sample
 LENGTHS = (1, 2, 3)
 _SLOTS = 1 << 16
 _ROWS = 256
-_LETTER = re.compile(r"[^\W\d_]").search
+_LETTER = regex.compile(r"\p{L}").search
 
 
 def _presence(texts: list[bytes | None], columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,13 +68,14 @@ class KernelClassifier:
 
 def identify_languages(
     df: DataFrame, learn_from: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-    per_language: int = 300, landmarks: int = 96,
+    per_language: int = 300, landmarks: int = 96, keep: dict[str, str] | None = None,
 ) -> DataFrame:
     """Language of every whole text: the key, ``lang_pred`` and ``score`` (0 to 1), one row per row of ``df``.
 
     The model is fitted on at most ``per_language`` rows of ``learn_from`` for each language, picked
     by a hash of the key; rows without a language or text are no examples.  A text that is null or
     has no letter gets ``und`` and score 0, and so does every text if there is nothing to learn from.
+    ``keep`` names further columns of the result and the columns of ``df`` that they hold.
     """
     usable = learn_from.select(key, text, lang).where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     rows = bounded_sample(usable, lang, per_language, F.xxhash64(key, F.lit(3)))
@@ -97,4 +97,4 @@ def identify_languages(
 
         return run
 
-    return map_text(df, text, {key: key}, make, "lang_pred string, score double")
+    return map_text(df, text, {key: key, **(keep or {})}, make, "lang_pred string, score double")

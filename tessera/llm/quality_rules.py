@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ _CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]").findall
 #: Runs of letters, digits and the signs of base64.
 _ENCODED = re.compile(rb"[A-Za-z0-9+/=_-]+").findall
 _LETTERS = re.compile(r"[^\W\d_]").findall
+#: Letters with the vowel signs and accents that belong to them.
+_WRITTEN = regex.compile(r"[\p{L}\p{M}]").findall
 
 
 def _mostly_symbols(text: bytes, words: list[bytes]) -> bool:
@@ -40,8 +43,9 @@ def _mostly_capitals(text: bytes, words: list[bytes]) -> bool:
 
 
 def _few_letters(text: bytes, words: list[bytes]) -> bool:
-    """Fewer letters than half of the characters in words."""
-    return 2 * len(_LETTERS(text.decode())) < len(b"".join(words).decode())
+    """Fewer letters, signs that belong to letters included, than half of the characters in words."""
+    text, characters = text.decode(), len(b"".join(words).decode())
+    return 2 * len(_LETTERS(text)) < characters and 2 * len(_WRITTEN(text)) < characters
 
 
 def _stuttering(text: bytes, words: list[bytes]) -> bool:
@@ -106,7 +110,7 @@ def measure(text: bytes, words: list[bytes]) -> tuple[int, int, int, int, int]:
 
 def judge_quality(
     df: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 10, most_repeated: int = 20,
-    rules: dict[str, Callable[[bytes, list[bytes]], bool]] | None = None, sample_rows: int = 500,
+    rules: dict[str, Callable[[bytes, list[bytes]], bool]] | None = None, sample_rows: int = 500, keep: dict[str, str] | None = None,
 ) -> DataFrame:
     """Measures of every whole text and whether it is kept, one row per row of ``df``.
 
@@ -114,7 +118,8 @@ def judge_quality(
     word that equal an earlier line), ``n_repeat_words`` (words in runs of five that occur twice or
     more), ``base_failed`` (fewer than ``least_words`` words, or more than ``most_repeated`` percent
     of them repeated) and ``kept``.  Null, empty and blank texts have no words and so fail.  The
-    cascade is ordered on at most ``sample_rows`` texts; that order never changes a verdict.
+    cascade is ordered on at most ``sample_rows`` texts; that order never changes a verdict.  ``keep`` names
+    further columns of the result and the columns of ``df`` that they hold.
     """
     rules = RULES if rules is None else rules
     texts = df.select(key, text).where(F.col(text).isNotNull()).withColumn("_all", F.lit(0))
@@ -132,7 +137,7 @@ def judge_quality(
         return lambda texts: list(zip(*map(judge, texts), strict=True))
 
     return map_text(
-        df, text, {key: key}, make,
+        df, text, {key: key, **(keep or {})}, make,
         "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
         "base_failed boolean, kept boolean",
     )

@@ -17,6 +17,13 @@ def test_every_stage_keeps_what_it_should(spark, small_dir):
     assert tokens.join(text, "doc_id").where("sha <> decoded_sha256").count() == 0
 
 
+def test_filters_move_no_texts(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:2]:
+        plan = stage(spark, docs, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "MapInArrow" in plan and "Exchange" not in plan, name
+
+
 def test_empty_corpus(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:

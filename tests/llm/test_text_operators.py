@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from tessera.llm.byte_bpe import SPLIT_PATTERN, encode_texts, read_ranks
 from tessera.llm.html_text import EXAMPLES, extract_main_text, grow_tree, main_text
@@ -69,6 +70,16 @@ def test_scripts_without_spaces_are_no_encoded_data(spark):
     assert [(got[i].base_failed, got[i].kept) for i in range(2)] == [(False, True), (False, False)]
 
 
+def test_vowel_signs_count_with_their_letters(spark):
+    """The first text is the beginning of the Universal Declaration of Human Rights in Burmese."""
+    burmese = (
+        "လူတိုင်းသည် တူညီ လွတ်လပ်သော ဂုဏ်သိက္ခာဖြင့် လည်းကောင်း၊ တူညီလွတ်လပ်သော အခွင့်အရေးများဖြင့် လည်းကောင်း၊ မွေးဖွားလာသူများ ဖြစ်သည်။ "
+        "ထိုသူတို့၌ ပိုင်းခြား ဝေဖန်တတ်သော ဉာဏ်နှင့် ကျင့်ဝတ် သိတတ်သော စိတ်တို့ရှိကြ၍"
+    )
+    numbers = " ".join(str(random.randint(100, 10**6)) for _ in range(30))
+    assert [r.kept for r in judge_quality(_docs(spark, [burmese, numbers])).orderBy("doc_id").collect()] == [True, False]
+
+
 @pytest.fixture(scope="module")
 def sentences():
     """Made-up sentences of two invented languages; every fourth is spoilt by symbols."""
@@ -90,6 +101,8 @@ def test_languages_on_held_out_texts(spark, sentences):
     assert np.mean([got[i].lang_pred == lang for i, _, lang, _ in sentences[200:]]) > 0.97
     assert [got[1000 + i].lang_pred == "und" for i in range(len(ODD))] == [True, True, True, False, False, False, True, False]
     assert all(0 <= r.score <= 1 for r in got.values())
+    signs = _docs(spark, ["½ ² ①", "½ a"]).withColumn("lang", F.lit(None).cast("string"))
+    assert [r.lang_pred == "und" for r in identify_languages(signs, df).orderBy("doc_id").collect()] == [True, False]
     assert {r.lang_pred for r in identify_languages(df, df.where("false")).collect()} == {"und"}
 
 
@@ -143,6 +156,40 @@ def test_marks_are_a_hint_only():
     assert _article(f"<div><ul>{links}</ul></div><div>{story}</div><div>About us</div>") == text
 
 
+def test_notices_go_and_wrappers_stay():
+    """The pages are made up for this test."""
+    long = "This paragraph tells the story at some length, so that it reads like the body of an article and not a label."
+    story, text = f"<h1>The title</h1><p>{long}</p><p>{long} {long}</p>", f"The title\n\n{long}\n\n{long} {long}"
+    notice = " ".join(["We and our partners keep small files on your device."] * 5)
+    for mark in ("div class='cookie-notice'", "footer", "div id=sidebar", "section class=comments"):
+        element = mark.split()[0]
+        for around in ("article", "div", "main"):
+            assert _article(f"<{mark}>{notice}</{element}><{around}>{story}</{around}>") == text, (mark, around)
+            assert _article(f"<{around}>{story}</{around}><{mark}><p>{notice}</p></{element}>") == text, (mark, around)
+    for name in ("ad-free", "comment-enabled", "related", "sponsored", "x7f3 u-0", "widget"):
+        for element in ("article", "div", "section"):
+            assert _article(f"<nav><a href=/>Home</a></nav><{element} class='{name}'>{story}</{element}><footer>{notice}</footer>") == text, (name, element)
+    inner = f"<article>{story}<section class=related><p>{long}</p></section><p><a href=/>All about it</a></p><p>{long}</p></article>"
+    assert _article(inner) == f"{text}\n\n{long}\n\nAll about it\n\n{long}"
+    thread = "".join(f"<article class=comment><p>{long}</p></article>" for _ in range(12))
+    assert _article(f"<article>{story}</article><div id=comments>{thread}</div>") == text
+
+
+def test_blocks_between_links_and_between_texts():
+    """Without marks, the neighbours on both sides tell a short block's place."""
+    tree = grow_tree(EXAMPLES)
+    used = set()
+
+    def walk(node):
+        if not isinstance(node, bool):
+            used.add(node[0])
+            walk(node[2])
+            walk(node[3])
+
+    walk(tree)
+    assert used & {2, 3} and used & {4, 5} and used & {3, 5}
+
+
 def test_text_after_elements_without_text():
     """The pages are made up for this test."""
     long = "This paragraph tells the story at some length, so that it reads like the body of an article and not a label."
