@@ -8,6 +8,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,27 +37,44 @@ def _keep(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows.join(chosen.select("_row").distinct(), "_row", "left_semi")
 
 
+def _filter(docs: DataFrame, judge: Callable[..., DataFrame], condition: str) -> DataFrame:
+    """Rows whose text an operator judges to meet the condition; they pass through it whole, without a shuffle."""
+    carried = {f"_doc_{i}": c for i, c in enumerate(docs.columns)}
+    judged = judge(_with_row_key(docs), key="_row", keep=carried)
+    return judged.where(condition).select([F.col(name).alias(c) for name, c in carried.items()])
+
+
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts, and texts without a letter."""
-    rows = _with_row_key(docs)
-    return _keep(rows, identify_languages(rows, rows, key="_row").where("lang_pred <> 'und'")).select(docs.columns)
+    """Drop documents without a language: null texts, and texts without a letter.
+
+    Repeated rows are judged alike, nulls in other columns don't matter, and an empty table stays empty.
+    """
+    return _filter(docs, partial(identify_languages, learn_from=_with_row_key(docs)), "lang_pred <> 'und'")
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that break a quality rule."""
-    rows = _with_row_key(docs)
-    return _keep(rows, judge_quality(rows, key="_row").where("kept")).select(docs.columns)
+    """Drop documents that break a quality rule, null and empty texts among them.
+
+    Repeated rows are judged alike, nulls in other columns don't matter, and an empty table stays empty.
+    """
+    return _filter(docs, judge_quality, "kept")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id."""
+    """Keep one document of each near-duplicate group, the one with the smallest id; a null id comes last.
+
+    Null and empty texts form one group, and of repeated rows one stays.
+    """
     rows = _with_row_key(docs)
     groups = near_duplicate_groups(rows, key="_row", width=3, max_bits=3)
     return _keep(rows, groups.where("_row = component_id")).dropDuplicates(["_row"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take documents by the weights of their sources; one that is taken several times is repeated."""
+    """Take documents by the weights of their sources; one that is taken several times is repeated.
+
+    Documents without a source form a source of their own.  Texts without words are not taken.
+    """
     rows = _with_row_key(docs)
     taken = mix_sources(rows, SOURCE_WEIGHTS, key="_row").groupBy("_row").agg(F.max("copies").alias("_copies"))
     chosen = rows.join(taken.where("_copies > 0"), "_row")
