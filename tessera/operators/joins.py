@@ -110,7 +110,7 @@ def distance_join(
 def covered_by_join(inner: DataFrame, outer: DataFrame, side: float = DEFAULT_SIDE) -> DataFrame:
     """``(l_id, r_id)`` where the closed polygon ``l`` lies wholly in the closed polygon ``r``.
 
-    Contact with the boundary is allowed.  Every part of ``l`` has to lie in one part of ``r``.
+    Contact with the boundary is allowed, and several parts of ``r`` may cover ``l`` together.
     """
     cand = candidate_pairs(inner, outer, side=side).where(
         (F.col("l_g.xmin") >= F.col("r_g.xmin"))

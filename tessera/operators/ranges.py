@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
+from tessera.functions.covering import covers
 from tessera.operators import grid
 
 
@@ -178,6 +179,9 @@ def cover_cells(shapes: DataFrame, side: float, relation: bool = False) -> DataF
         ))
         & ~F.exists(F.flatten(g["pedges"]), lambda e: F.exists(corners, lambda k: G.segments_cross(e, k)))
     )
+    # Several parts may hold a cell together, or one part a cell that another one's edges cross.
+    many = F.size(g["pedges"]) > 1
+    cell_inside = F.when(many, covers(F.when(many, g), c)).otherwise(cell_inside)
     shape_in_cell = (
         (g["xmin"] >= c["xmin"]) & (g["xmax"] <= c["xmax"]) & (g["ymin"] >= c["ymin"]) & (g["ymax"] <= c["ymax"])
     )
