@@ -687,9 +687,14 @@ def road_length_in_parks(spark, data_dir):
 
 
 def park_lake_overlap_area(spark, data_dir):
-    """Area that each park shares with each lake that it meets."""
-    pairs = joins.overlap_join(park_shapes(spark, data_dir), lake_shapes(spark, data_dir))
-    return pairs.select(F.col("l_id").alias("park_id"), F.col("r_id").alias("lake_id"), F.col("area").alias("overlap_area"))
+    """Area that each park shares with each lake that it meets, never more than either has."""
+    loaded = _load(spark, data_dir, "parks", "lakes")
+    park_rows, lake_rows = loaded["parks"].accepted, loaded["lakes"].accepted
+    pairs = joins.overlap_join(L.polygon_shapes(park_rows, "park_id"), L.polygon_shapes(lake_rows, "lake_id"))
+    pairs = pairs.select(F.col("l_id").alias("park_id"), F.col("r_id").alias("lake_id"), F.col("area").alias("shared"))
+    areas = pairs.join(park_rows.select("park_id", F.col("area").alias("park_area")), "park_id").join(
+        lake_rows.select("lake_id", F.col("area").alias("lake_area")), "lake_id")
+    return areas.select("park_id", "lake_id", F.least("shared", "park_area", "lake_area").alias("overlap_area"))
 
 
 # ----------------------------------------------------------------------------- stored tables
