@@ -10,12 +10,14 @@ every tile.
 from __future__ import annotations
 
 from functools import reduce
+from heapq import heappop, heappush
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.grid import cell_index
+from tessera.operators.grid import candidate_pairs, cell_index
 from tessera.session import cut_lineage
 
 
@@ -164,6 +166,22 @@ def _half(cut: DataFrame, bit: int, count: str, ends: list[str]) -> DataFrame:
     return half.select("tile", *_BOX, "n_centres")
 
 
+def _parted(centres: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut tiles at the median of their centres across the longer side, x when equal.
+
+    Returns the centres in them with ``upper``, their half, and the tiles with ``by_x``, ``median``, ``n_lower`` and ``n_upper``.
+    """
+    crowded = crowded.withColumn("by_x", F.col("xmax") - F.col("xmin") >= F.col("ymax") - F.col("ymin"))
+    open_centres = centres.join(crowded.select("tile", "by_x"), "tile").withColumn(
+        "v", F.when(F.col("by_x"), F.col("cx")).otherwise(F.col("cy")))
+    upper = F.col("v") > F.col("median")
+    placed = cut_lineage(open_centres.join(lower_medians(open_centres), "tile").select(
+        "tile", "median", upper.alias("upper"), "cx", "cy"))
+    halves = placed.groupBy("tile", "median").agg(
+        F.count_if(~F.col("upper")).alias("n_lower"), F.count_if("upper").alias("n_upper"))
+    return placed, crowded.join(halves, "tile")
+
+
 def median_split_tiles(shapes: DataFrame, max_rows: int = 1000) -> DataFrame:
     """Halve crowded tiles until each holds at most ``max_rows`` centres of the shapes' extents.
 
@@ -188,16 +206,7 @@ def median_split_tiles(shapes: DataFrame, max_rows: int = 1000) -> DataFrame:
         done.append(small.select(*_BOX, F.lit(depth).alias("depth"), "n_centres"))
         if crowded.isEmpty():
             break
-        by_x = F.col("xmax") - F.col("xmin") >= F.col("ymax") - F.col("ymin")
-        crowded = crowded.withColumn("by_x", by_x)
-        open_centres = centres.join(crowded.select("tile", "by_x"), "tile").withColumn(
-            "v", F.when(F.col("by_x"), F.col("cx")).otherwise(F.col("cy")))
-        upper = F.col("v") > F.col("median")
-        placed = cut_lineage(open_centres.join(lower_medians(open_centres), "tile").select(
-            "tile", "median", upper.alias("upper"), "cx", "cy"))
-        halves = placed.groupBy("tile", "median").agg(
-            F.count_if(~F.col("upper")).alias("n_lower"), F.count_if("upper").alias("n_upper"))
-        cut = crowded.join(halves, "tile")
+        placed, cut = _parted(centres, crowded)
         done.append(cut.where("n_upper = 0").select(*_BOX, F.lit(depth).alias("depth"), "n_centres"))
         cut = cut.where("n_upper > 0")
         tiles = _half(cut, 0, "n_lower", ["xmax", "ymax"]).union(_half(cut, 1, "n_upper", ["xmin", "ymin"]))
@@ -205,6 +214,97 @@ def median_split_tiles(shapes: DataFrame, max_rows: int = 1000) -> DataFrame:
     return reduce(DataFrame.union, done)
 
 
+#: Tiles with at most so many centres are halved within one task.
+_TASK_ROWS = 200_000
+_HALVED = "tile string, xmin double, ymin double, xmax double, ymax double, by_x boolean, median double, n_lower bigint, n_upper bigint"
+
+
+def _fullest(tiles: dict[str, tuple], n: int) -> list[str]:
+    """The first ``n`` names of ``tiles`` (bounds and number of centres), the fullest first, then by ``xmin`` and ``ymin``."""
+    return sorted(tiles, key=lambda t: (-tiles[t][4], *tiles[t][:2]))[:n]
+
+
+def _halves(tile: str, box: tuple, by_x: bool, median: float, counts: tuple[int, int]) -> dict[str, tuple]:
+    """The halves of a tile; each is named as the whole with one more digit."""
+    lower, upper = list(box), list(box)
+    lower[2 if by_x else 3] = upper[0 if by_x else 1] = median
+    return {f"{tile}0": (*lower, counts[0]), f"{tile}1": (*upper, counts[1])}
+
+
+def _halve_in_task(tile: str, box: tuple, points: np.ndarray, most: int) -> list[tuple]:
+    """The ``most`` fullest tiles that halving ``tile`` again and again parts, with how each is cut."""
+    out, todo = [], [(-len(points), *box[:2], tile, box, points)]
+    while todo and len(out) < most:
+        *_, name, box, inside = heappop(todo)
+        by_x = box[2] - box[0] >= box[3] - box[1]
+        values, middle = inside[:, 0 if by_x else 1], (len(inside) + 1) // 2 - 1
+        median = float(np.partition(values, middle)[middle])
+        parts = inside[values <= median], inside[values > median]
+        if not len(parts[1]):
+            continue
+        out.append((name, *box, by_x, median, *map(len, parts)))
+        for (half, (*bounds, n)), part in zip(_halves(name, box, by_x, median, tuple(map(len, parts))).items(), parts, strict=True):
+            if n > 1:
+                heappush(todo, (-n, *bounds[:2], half, tuple(bounds), part))
+    return out
+
+
+def balanced_tiles(shapes: DataFrame, frame: tuple[float, float, float, float], n: int) -> DataFrame:
+    """Cut ``frame`` into ``n`` tiles, always halving the one that holds most centres of the shapes' extents.
+
+    A tile is halved as by ``median_split_tiles``; of equally full tiles the one with the least ``xmin``, then ``ymin``
+    comes first.  Tiles whose centres can't be parted stay whole, so there may be fewer than ``n``.  Returns ``tile``, a
+    number from 0, ``xmin, ymin, xmax, ymax`` and ``n_centres``.
+
+    How a tile is halved doesn't depend on the others, and halves hold fewer centres than the whole.  So the tiles to
+    halve are the ``n - 1`` fullest of all that can be parted.  Large ones are halved by all tasks together, the
+    rest by one task each.  The driver holds only tiles, a small multiple of ``n``.
+    """
+    if n < 1:
+        raise ValueError("n must be >= 1")
+    spark = shapes.sparkSession
+    centres = cut_lineage(shapes.where("xmin is not null and ymin is not null").select(
+        F.lit("0").alias("tile"), ((F.col("xmin") + F.col("xmax")) / 2).alias("cx"), ((F.col("ymin") + F.col("ymax")) / 2).alias("cy")))
+    todo = {"0": (*frame, centres.count())}
+    found, halved = dict(todo), {}
+
+    def note(rows) -> None:
+        for r in rows:
+            todo.pop(r.tile, None)
+            if r.n_upper:
+                halved[r.tile] = (r.xmin, r.ymin, r.xmax, r.ymax, r.n_lower + r.n_upper)
+                halves = _halves(r.tile, halved[r.tile][:4], r.by_x, r.median, (r.n_lower, r.n_upper))
+                found.update(halves)
+                todo.update(halves)
+
+    while large := [t for t in _fullest(todo | halved, n - 1) if t in todo and todo[t][4] > _TASK_ROWS]:
+        tiles = spark.createDataFrame([(t, *todo[t][:4]) for t in large], "tile string, xmin double, ymin double, xmax double, ymax double")
+        placed, cut = _parted(centres, tiles)
+        note(cut.collect())
+        moved = placed.select(F.concat("tile", F.col("upper").cast("int").cast("string")).alias("tile"), "cx", "cy")
+        centres = cut_lineage(centres.join(F.broadcast(tiles.select("tile")), "tile", "left_anti").union(moved))
+
+    small = {t: todo[t][:4] for t in todo if n > 1 < todo[t][4] <= _TASK_ROWS}
+
+    def halve(name: tuple[str], rows: pd.DataFrame) -> pd.DataFrame:
+        cuts = _halve_in_task(name[0], small[name[0]], rows[["cx", "cy"]].to_numpy(), n - 1)
+        return pd.DataFrame(cuts, columns=_HALVED.replace(",", "").split()[::2])
+
+    if small:
+        cuts = centres.where(F.col("tile").isin(*small)).groupBy("tile").applyInPandas(halve, _HALVED)
+        note(cuts.orderBy(F.desc(F.col("n_lower") + F.col("n_upper")), "xmin", "ymin").limit(n - 1).collect())
+    chosen = set(_fullest(halved, n - 1))
+    leaves = sorted(found[t] for t in found if t not in chosen and (t == "0" or t[:-1] in chosen))
+    return spark.createDataFrame([(i, *t) for i, t in enumerate(leaves)], f"tile int, {', '.join(f'{c} double' for c in _BOX)}, n_centres bigint")
+
+
+def shapes_per_tile(shapes: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Every shape with each ``tile`` whose closed box its extent meets; all columns of the shapes are kept."""
+    rows = shapes.select(F.lit(0).alias("id"), F.struct(*shapes.columns).alias("g"))
+    boxes = tiles.select(F.col("tile").alias("id"), F.struct(*_BOX).alias("g"))
+    return candidate_pairs(rows, boxes).select(F.col("r_id").alias("tile"), "l_g.*")
+
+
 # ----------------------------------------------------------------------------- cost tiles
 
 #: Cells in the largest frame whose counts are cut on the driver.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.growing import grown_wkt
-from tessera.operators import joins, ranges
+from tessera.operators import joins, network, ranges, tiles
 from tessera.operators.clusters import density_clusters
 from tessera.operators.encounters import encounters
 from tessera.operators.hotspots import hot_spots
@@ -83,6 +83,40 @@ def road_traffic_job(spark, data_dir, d: float = 0.001, out_dir: str | None = No
     return stored(traffic, "road_traffic", out_dir)
 
 
+def road_distance_job(spark, data_dir, category: str = "clinic", out_dir: str | None = None):
+    """For every current poi, the poi of ``category`` that is nearest along the roads, and how far it is."""
+    roads = L.load_roads(table(spark, data_dir, "roads"), parsed_once)
+    stored(roads.rejected, "road_distance_roads_rejects", out_dir)
+    segments = cut_lineage(network.chain_segments(roads.accepted.dropDuplicates(["road_id"])))
+    pois = Q.current_pois(spark, data_dir).select("poi_id", "x", "y", F.coalesce(F.col("category") == category, F.lit(False)).alias("is_target"))
+    placed = pois.join(Q.nearest_road_per_poi(spark, data_dir), "poi_id").withColumnRenamed("poi_id", "id")
+    entries = network.entry_points(placed, segments).join(pois.select(F.col("poi_id").alias("id"), "is_target"), "id")
+    found = network.nearest_by_road(entries, network.junctions(segments)).toDF("poi_id", "target_id", "road_distance")
+    return stored(pois.select("poi_id").join(found, "poi_id", "left"), "road_distance", out_dir)
+
+
+def shared_tiles_job(spark, data_dir, n: int = 750, out_dir: str | None = None):
+    """Parks and lakes on one tiling of ``n`` tiles with about equally many parks each.
+
+    Both layers are stored in one folder per tile (``parks_by_tile``, ``lakes_by_tile``), a shape in every tile that it
+    meets, so a join between them reads matching tiles only.  Shapes in a crowded tile are spread over several files.
+    """
+    layers = {"parks": L.load_parks(table(spark, data_dir, "parks"), parsed_once), "lakes": L.load_lakes(table(spark, data_dir, "lakes"), parsed_once)}
+    for name, loaded in layers.items():
+        stored(loaded.rejected, f"shared_tiles_{name}_rejects", out_dir)
+    frame = ranges.joint_extent(*(loaded.accepted for loaded in layers.values())).select("xmin", "ymin", "xmax", "ymax").first()
+    columns = "xmin double, ymin double, xmax double, ymax double, n_centres bigint, n_parks bigint, n_lakes bigint"
+    if frame is None or frame[0] is None:
+        return stored(spark.createDataFrame([], columns), "shared_tiles", out_dir)
+    found = tiles.balanced_tiles(layers["parks"].accepted, tuple(frame), n)
+    for name, loaded in layers.items():
+        rows = tiles.shapes_per_tile(loaded.accepted.drop("pedges"), found)
+        rows = rows.repartitionByRange("tile", "xmin", "ymin").sortWithinPartitions("tile", "xmin", "ymin")
+        counts = stored(rows, f"{name}_by_tile", out_dir, ["tile"]).groupBy("tile").agg(F.count("*").alias(f"n_{name}"))
+        found = found.join(counts, "tile", "left").fillna(0, [f"n_{name}"])
+    return stored(found.drop("tile"), "shared_tiles", out_dir)
+
+
 def changed_pairs(pairs: DataFrame, changed: DataFrame, now: DataFrame) -> DataFrame:
     """``park_id, poi_id, change`` after the pois in ``changed`` (``poi_id``) have come to lie in the parks of ``now``.
 

@@ -1,4 +1,7 @@
 import random
+from collections import Counter
+
+import pytest
 
 from tessera.operators import tiles
 
@@ -38,6 +41,43 @@ def test_equal_centres_stay_in_one_tile(spark):
     assert tiles.cost_split_tiles(df.limit(0)).isEmpty()
 
 
+def _balanced(points, frame, n):
+    tiles, whole = [(frame, points)], []
+    while tiles and len(tiles) + len(whole) < n:
+        tiles.sort(key=lambda t: (-len(t[1]), t[0]))
+        box, inside = tiles.pop(0)
+        halves = _halve(inside, box, 0, len(inside) - 1) if len(inside) > 1 else []
+        if len(halves) < 2:
+            whole.append((box, inside))
+            continue
+        axis = 0 if box[2] - box[0] >= box[3] - box[1] else 1
+        middle = sorted(p[axis] for p in inside)[(len(inside) + 1) // 2 - 1]
+        low, high = list(box), list(box)
+        low[axis + 2] = high[axis] = middle
+        tiles += [(tuple(low), [p for p in inside if p[axis] <= middle]), (tuple(high), [p for p in inside if p[axis] > middle])]
+    return sorted((*box, len(inside)) for box, inside in tiles + whole)
+
+
+@pytest.mark.parametrize(("n", "task_rows"), [(1, 1000), (2, 1000), (23, 1000), (23, 30), (5000, 1000)])
+def test_balanced_tiles_equal_plain_halving(spark, monkeypatch, n, task_rows):
+    monkeypatch.setattr(tiles, "_TASK_ROWS", task_rows)
+    df, centres = _boxes(spark, 3, 150)
+    frame = (-30.0, -20.0, 25.0, 60.0)
+    got = tiles.balanced_tiles(df, frame, n)
+    assert [tuple(r)[1:] for r in got.orderBy("tile").collect()] == _balanced(centres, frame, n)
+    assert n == 5000 or got.count() == n
+    assert [tuple(r) for r in tiles.balanced_tiles(df.limit(0), frame, n).collect()] == [(0, *frame, 0)]
+
+
+def test_shapes_lie_in_every_tile_that_they_meet(spark):
+    df, _ = _boxes(spark, 4, 60)
+    cut = tiles.balanced_tiles(df, (-30.0, -20.0, 25.0, 60.0), 12)
+    got = Counter(tuple(r) for r in tiles.shapes_per_tile(df, cut).collect())
+    boxes = [tuple(r) for r in df.collect() if r.xmin is not None]
+    want = Counter((t.tile, *b) for t in cut.collect() for b in boxes if b[0] <= t.xmax and b[2] >= t.xmin and b[1] <= t.ymax and b[3] >= t.ymin)
+    assert got == want
+
+
 def _cut(cells, box, most):
     inside = [c for c in cells if box[0] <= c[0] < box[2] and box[1] <= c[1] < box[3]]
     axis = 0 if box[2] - box[0] >= box[3] - box[1] else 1

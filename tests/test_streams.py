@@ -51,6 +51,16 @@ def test_geofence_counts_grow_with_late_fixes(spark, tmp_path):
     assert [r[2:] for r in first] == [(2, 1)] and [r[2:] for r in second] == [(3, 1), (1, 1)]
 
 
+def test_a_clock_running_ahead_does_not_shut_out_others(spark, tmp_path):
+    spark.createDataFrame([(1, "POLYGON ((1 2, 3 2, 3 4, 1 4, 1 2))", "park")], "park_id long, wkt string, kind string").write.parquet(
+        str(tmp_path / "parks.parquet"))
+    days = 24 * 60
+    for rows in ([_fix(1, 7, 20 * days, 0)], [_fix(2, 8, 5, 6)], [_fix(3, 8, 7, 7 + 2 * days - 10)]):
+        spark.createDataFrame(rows, FIX).coalesce(1).write.mode("append").parquet(str(tmp_path / "gps_points.parquet"))
+        result = streams.stream_geofence_counts(spark, str(tmp_path), str(tmp_path / "out")).orderBy("hour").collect()
+    assert [r[2:] for r in result] == [(2, 1), (1, 1)]
+
+
 def test_empty_stream_gives_empty_tables(spark, tmp_path):
     spark.createDataFrame([], FIX).write.parquet(str(tmp_path / "gps_points.parquet"))
     for query in (streams.stream_gps_ingest, streams.stream_device_last_position, streams.stream_late_fix_report):
