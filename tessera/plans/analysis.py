@@ -117,6 +117,29 @@ def shared_tiles_job(spark, data_dir, n: int = 750, out_dir: str | None = None):
     return stored(found.drop("tile"), "shared_tiles", out_dir)
 
 
+def tile_balance_report(spark, data_dir):
+    """Parks per tile in each of five tilings, with ``crowding``, their number over the tiling's mean.
+
+    A park counts where its extent's centre lies; one on a border of the fixed grid belongs to the lower tile.
+    """
+    box = ["xmin", "ymin", "xmax", "ymax"]
+    park_rows = parsed_once(Q.parks(spark, data_dir).select("park_id", *box))
+    frame = tiles.frame_values(ranges.joint_extent(park_rows, Q.lakes(spark, data_dir)))
+    x, y = (F.col("xmin") + F.col("xmax")) / 2, (F.col("ymin") + F.col("ymax")) / 2
+    centres = park_rows.select("park_id", x.alias("xmin"), y.alias("ymin"), x.alias("xmax"), y.alias("ymax"))
+    lowest = tiles.assign_to_tiles(centres, "park_id", frame, 32).groupBy("park_id").agg(F.min(F.struct("tx", "ty")).alias("tile"))
+    fixed = tiles.tile_grid(spark, frame, 32).join(lowest.groupBy("tile.tx", "tile.ty").agg(F.count("*").alias("n")), ["tx", "ty"], "left")
+    tilings = {
+        "fixed": (fixed, F.coalesce("n", F.lit(0))), "sort": (tiles.sort_tile_partitions(spark, park_rows, 32), F.col("n_centres")),
+        "split": (tiles.median_split_tiles(park_rows), F.col("n_centres")), "cost": (tiles.cost_split_tiles(park_rows), F.col("cost")),
+        "shared": (tiles.balanced_tiles(park_rows, frame, 750), F.col("n_centres")),
+    }
+    rows = ranges.union_all([df.select(F.lit(name).alias("tiling"), *box, n.cast("long").alias("n_rows")) for name, (df, n) in tilings.items()])
+    rows = cut_lineage(rows)
+    means = rows.groupBy("tiling").agg(F.nullif(F.avg("n_rows"), F.lit(0.0)).alias("mean"))
+    return rows.join(means, "tiling").select("tiling", *box, "n_rows", (F.col("n_rows") / F.col("mean")).alias("crowding"))
+
+
 def changed_pairs(pairs: DataFrame, changed: DataFrame, now: DataFrame) -> DataFrame:
     """``park_id, poi_id, change`` after the pois in ``changed`` (``poi_id``) have come to lie in the parks of ``now``.
 

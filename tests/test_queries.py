@@ -206,3 +206,22 @@ def test_refreshed_pairs_equal_a_new_join(spark, world, tmp_path):
     assert A.refresh_pairs(spark, Q.parks(spark, str(tmp_path)), rows, out).count() == 0
     assert set(_rows(current(spark, "park_poi_pairs", out))) == after
     assert current(spark, "park_poi_changes_rejects", out).count() == 1
+
+
+def test_joined_shapes_share_a_tile(spark, world, tmp_path):
+    _, _, home = world
+    out = str(tmp_path / "out")
+    tiles = A.shared_tiles_job(spark, home, n=7, out_dir=out).collect()
+    parks, lakes = (current(spark, f"{name}_by_tile", out) for name in ("parks", "lakes"))
+    assert len(tiles) == 7 and sum(t.n_centres for t in tiles) == parks.select("park_id").distinct().count() == Q.parks(spark, home).count()
+    assert sum(t.n_parks for t in tiles) == parks.count() and sum(t.n_lakes for t in tiles) == lakes.count()
+    together = parks.join(lakes, "tile").select("park_id", "lake_id")
+    assert set(_rows(Q.parks_lakes_join_job(spark, home))) <= set(_rows(together))
+
+
+def test_every_tiling_counts_each_park_once(spark, world):
+    _, _, home = world
+    rows, n_parks = A.tile_balance_report(spark, home).collect(), Q.parks(spark, home).count()
+    for tiling in ("fixed", "sort", "split", "cost", "shared"):
+        own = [r for r in rows if r.tiling == tiling]
+        assert sum(r.n_rows for r in own) == n_parks and sum(r.crowding for r in own) == pytest.approx(len(own))
