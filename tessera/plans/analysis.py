@@ -6,7 +6,7 @@ and the rows that they reject below ``out_dir``, by default the session's shared
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.growing import grown_wkt
@@ -14,6 +14,7 @@ from tessera.operators import joins, network, ranges, tiles
 from tessera.operators.clusters import density_clusters
 from tessera.operators.encounters import encounters
 from tessera.operators.hotspots import hot_spots
+from tessera.operators.nearby import best_sites, colocation, labels_near
 from tessera.operators.overlay import covered_cells
 from tessera.operators.tracks import utc_day
 from tessera.plans import queries as Q
@@ -117,6 +118,34 @@ def shared_tiles_job(spark, data_dir, n: int = 750, out_dir: str | None = None):
     return stored(found.drop("tile"), "shared_tiles", out_dir)
 
 
+def mend_shapes_job(spark, data_dir, out_dir: str | None = None):
+    """Parks and lakes with unclosed or crossing rings mended, next to those that were right, as text ready to be loaded."""
+    layers = []
+    for name, key in (("parks", "park_id"), ("lakes", "lake_id")):
+        loaded = L.mend_polygons(table(spark, data_dir, name), key, parsed_once)
+        stored(loaded.rejected, f"mended_{name}_rejects", out_dir)
+        layers.append(loaded.accepted.select(F.lit(name).alias("layer"), F.col(key).alias("shape_id"), "mended", "area", "xmin", "ymin", "xmax", "ymax", "wkt"))
+    return stored(ranges.union_all(layers), "mended_shapes", out_dir)
+
+
+def category_colocation_job(spark, data_dir, d: float = 0.005, out_dir: str | None = None):
+    """For every two poi categories, how often the first has the second nearby, compared with pois in general."""
+    pois = Q.current_pois(spark, data_dir).where(F.col("category") != "")
+    return stored(colocation(pois.select("category", "x", "y"), d), "category_colocation", out_dir)
+
+
+def site_selection_job(spark, data_dir, category: str = "parking", d: float = 0.01, k: int = 20, out_dir: str | None = None):
+    """The ``k`` pois of one category that together come within ``d`` of most devices, in the order of what they add."""
+    devices = _fixes(spark, data_dir, "site_selection", out_dir).select(F.col("device_id").alias("label"), F.col("lon").alias("x"), F.col("lat").alias("y"))
+    pois = cut_lineage(Q.current_pois(spark, data_dir).where(F.col("category") == category).select("poi_id", "x", "y"))
+    reached = pois.join(labels_near(pois, devices, d), ["x", "y"]).select(F.col("poi_id").alias("site"), F.col("label").alias("visitor"))
+    sites = spark.createDataFrame(best_sites(reached, k), "rank int, poi_id long, n_devices long, n_new long")
+    everyone = devices.agg(F.countDistinct("label").alias("everyone"))
+    # At most k rows, so one task can sum them up.
+    share = F.sum("n_new").over(Window.orderBy("rank")) / F.col("everyone")
+    return stored(sites.crossJoin(everyone).select("rank", "poi_id", "n_devices", "n_new", share.alias("reached_share")), "chosen_sites", out_dir)
+
+
 def tile_balance_report(spark, data_dir):
     """Parks per tile in each of five tilings, with ``crowding``, their number over the tiling's mean.
 

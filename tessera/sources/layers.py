@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
+from tessera.functions import mending as M
 from tessera.functions import validity as V
 from tessera.functions import wkt as W
 
@@ -106,6 +107,22 @@ def load_lakes(raw: DataFrame, settle: Settle = _lazily) -> Loaded:
     return split_polygons(parsed, "lake_id", "wkt", [F.col("name"), F.col("max_depth_m")])
 
 
+def mend_polygons(raw: DataFrame, id_col: str, settle: Settle = _lazily) -> Loaded:
+    """A polygon layer in which shapes rejected only for their rings are mended; ``mended`` tells them, ``wkt`` is the shape's text.
+
+    A mended shape has to pass the same checks as all others, so its text can be loaded like any other.
+    """
+    as_given = split_polygons(settle(parse_polygon_layer(raw.select(id_col, "wkt"))), id_col, "wkt", [F.col("wkt"), F.lit(False).alias("mended")])
+    faulty = W.parse_wkt(as_given.rejected, "wkt", W.POLYGON_KINDS, out="_m")
+    of_rings = faulty.where(F.col("_m_reason").isNull())
+    mended = of_rings.select(id_col, F.col("wkt").alias("given"), F.col("reason").alias("fault"), M.mended_wkt(F.col("_m_parts")).alias("wkt"))
+    again = settle(parse_polygon_layer(mended))
+    better = split_polygons(again, id_col, "wkt", [F.col("wkt"), F.lit(True).alias("mended")])
+    lost = again.where(F.col("reason").isNotNull()).select(id_col, F.col("given").alias("wkt"), F.col("fault").alias("reason"))
+    rejected = faulty.where(F.col("_m_reason").isNotNull()).select(id_col, "wkt", "reason").unionByName(lost)
+    return Loaded(as_given.accepted.unionByName(better.accepted), rejected)
+
+
 def load_roads(raw: DataFrame, settle: Settle = _lazily) -> Loaded:
     """Roads: LINESTRING / MULTILINESTRING text; at least two vertices per part."""
     df = W.parse_wkt(raw, "wkt", W.LINE_KINDS, out="_g")
