@@ -35,9 +35,9 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _layout(path: Column) -> Column:
-    """The path's segments with runs of digits, and long hexadecimal names, as wildcards."""
-    plain = F.regexp_replace(path, r"(?<![^/])(?=[0-9a-fA-F-]*[0-9])[0-9a-fA-F-]{16,}(?![^/.])", "*")
+def _form(segment: Column) -> Column:
+    """A path segment with runs of digits, and long hexadecimal names, as wildcards."""
+    plain = F.regexp_replace(segment, r"(?<![^/])(?=[0-9a-fA-F-]*[0-9])[0-9a-fA-F-]{16,}(?![^/.])", "*")
     return F.regexp_replace(plain, r"[0-9]+", "*")
 
 
@@ -56,47 +56,54 @@ def _error(labels: str) -> Column:
     return F.sqrt(_together() * (1 - _together()) * F.col(labels))
 
 
-def path_templates(urls: DataFrame, least_urls: int = 20, alike: float = 2.0, strength: float = 20.0) -> DataFrame:
-    """Path templates of all hosts and their records: ``host``, ``layout``, ``template`` and ``bad_share``.
+def path_templates(urls: DataFrame, least_urls: int = 20, least_labels: int = 5, alike: float = 2.0, strength: float = 20.0) -> DataFrame:
+    """Path templates of all hosts and their records: ``host``, ``path``, ``template`` and ``bad_share``.
 
-    ``urls`` has ``host``, ``path`` and ``bad`` (null where unlabelled).  A segment is a wildcard if
-    fewer than ``least_urls`` of the host's urls have it at that depth and its bad share is like that of
-    all of them.  A branch merges with its siblings if its bad share is like theirs together.  Shares are
-    alike if they lie within ``alike`` standard errors.  ``strength``
-    is the number of labels that the share over all urls counts for in ``bad_share``.
+    ``urls`` has ``host``, ``path`` and ``bad`` (null where unlabelled).  A segment without digits stays as it
+    is if at least ``least_urls`` of the host's urls have it at that depth.  Any segment stays if it has
+    ``least_labels`` labels and its bad share is unlike that of all urls there.  Else its digits become wildcards;
+    if the form that this gives neither recurs nor stands out, the whole segment does.  A branch merges with its
+    siblings if its bad share is like theirs together.  Shares are alike if they lie within ``alike`` standard errors.
+    ``strength`` is the number of labels that the share over all urls counts for in ``bad_share``.
     """
-    layouts = urls.groupBy("host", _layout(F.col("path")).alias("layout")).agg(
-        F.count("*").alias("urls"), F.count("bad").alias("labels"), F.count_if("bad").alias("bad")
+    paths = urls.groupBy("host", "path").agg(F.count("*").alias("urls"), F.count("bad").alias("labels"), F.count_if("bad").alias("bad"))
+    steps = paths.select("*", F.posexplode(F.split("path", "/")).alias("depth", "segment"))
+    sums = [F.sum(x).alias(x) for x in ("urls", "labels", "bad")]
+    seen = steps.groupBy("host", "depth", "segment").agg(*sums).withColumn("form", _form(F.col("segment")))
+    forms = seen.groupBy("host", "depth", "form").agg(*sums)
+    level = forms.groupBy("host", "depth").agg(F.sum("labels").alias("all_labels"), F.sum("bad").alias("all_bad"))
+    # A count can't come closer to its expectation than half a label, which matters where labels are few.  A page's own
+    # label tells nothing about its section, and taking it out would hide it from the section's other pages.
+    differs = (F.col("labels") >= least_labels) & (_distance("labels", "bad") - 0.5 > alike * _error("labels"))
+    recurs = F.col("urls") >= least_urls
+    forms = forms.join(level, ["host", "depth"]).select("host", "depth", "form", F.when(recurs | differs, F.col("form")).otherwise("*").alias("rest"))
+    # The same page numbers recur in every section, so only labels tell a numbered segment from the others.
+    stays = (recurs & (F.col("segment") == F.col("form"))) | (F.col("segment") == "") | differs
+    named = seen.join(level, ["host", "depth"]).join(forms, ["host", "depth", "form"]).select(
+        "host", "depth", "segment", F.when(stays, F.col("segment")).otherwise(F.col("rest")).alias("name")
     )
-    steps = layouts.select("*", F.posexplode(F.split("layout", "/")).alias("depth", "segment"))
-    seen = steps.groupBy("host", "depth", "segment").agg(*[F.sum(x).alias(x) for x in ("urls", "labels", "bad")])
-    level = seen.groupBy("host", "depth").agg(F.sum("labels").alias("all_labels"), F.sum("bad").alias("all_bad"))
-    # A count can't come closer to its expectation than half a label, which matters where labels are few.
-    differs = _distance("labels", "bad") - 0.5 > alike * _error("labels")
-    fixed = (F.col("urls") >= least_urls) | (F.col("segment") == "") | differs
-    kept = seen.join(level, ["host", "depth"]).select("host", "depth", "segment", fixed.alias("fixed"))
-    in_order = F.array_sort(F.collect_list(F.struct("depth", F.when(F.col("fixed"), F.col("segment")).otherwise("*").alias("name"))))
-    trees = steps.join(kept, ["host", "depth", "segment"]).groupBy("host", "layout").agg(in_order["name"].alias("names"))
+    in_order = F.array_sort(F.collect_list(F.struct("depth", "name")))
+    trees = steps.join(named, ["host", "depth", "segment"]).groupBy("host", "path").agg(in_order["name"].alias("names"))
 
     # A branch is told from its siblings by its last fixed segment.
     places = F.filter(F.sequence(F.lit(0), F.size("names") - 1), lambda i: ~F.get("names", i).rlike(r"^$|\*"))
     last = F.coalesce(F.array_max(places), F.lit(-1))
-    names = layouts.join(trees, ["host", "layout"]).select(
-        "host", "layout", "labels", "bad", F.array_join("names", "/").alias("branch"),
+    names = paths.join(trees, ["host", "path"]).select(
+        "host", "path", "labels", "bad", F.array_join("names", "/").alias("branch"),
         F.array_join(F.transform("names", lambda name, i: F.when(i == last, "*").otherwise(name)), "/").alias("parent"),
     )
 
-    # Sums are joined back rather than taken in windows, which would bring all layouts of a host together.
+    # Sums are joined back rather than taken in windows, which would bring all paths of a host together.
     own = names.groupBy("host", "branch", "parent").agg(F.sum("labels").alias("own_labels"), F.sum("bad").alias("own_bad"))
     siblings = own.groupBy("host", "parent").agg(F.sum("own_labels").alias("all_labels"), F.sum("own_bad").alias("all_bad"))
-    prior = layouts.agg((F.sum("bad") / F.nullif(F.sum("labels"), F.lit(0))).alias("prior"))
+    prior = paths.agg((F.sum("bad") / F.nullif(F.sum("labels"), F.lit(0))).alias("prior"))
     merged = _distance("own_labels", "own_bad") <= alike * _error("own_labels")
     bad, labels = (F.when(merged, F.col(f"all_{x}")).otherwise(F.col(f"own_{x}")) for x in ("bad", "labels"))
     record = own.join(siblings, ["host", "parent"]).crossJoin(F.broadcast(prior)).select(
         "host", "branch", F.when(merged, F.col("parent")).otherwise(F.col("branch")).alias("template"),
         ((bad + strength * F.coalesce("prior", F.lit(0.0))) / (labels + strength)).alias("bad_share"),
     )
-    return names.join(record, ["host", "branch"]).select("host", "layout", "template", "bad_share")
+    return names.join(record, ["host", "branch"]).select("host", "path", "template", "bad_share")
 
 
 def filter_urls(
@@ -116,7 +123,7 @@ def filter_urls(
         labelled.select(url_host(url).alias("host"), url_path(url).alias("path"), F.col(bad).alias("bad"))
     )
     urls = df.select(F.col(key), url_host(url).alias("host"), url_path(url).alias("path"))
-    judged = urls.withColumn("layout", _layout(F.col("path"))).join(templates, ["host", "layout"], "left")
+    judged = urls.join(templates, ["host", "path"], "left")
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")] if rules else F.lit(None)
     by_template = F.when(F.col("bad_share") > most_bad, "block").otherwise("allow")

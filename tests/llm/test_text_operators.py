@@ -236,6 +236,23 @@ def test_bad_sections_of_a_host_with_many(spark):
     assert {r.template for r in got if "/news/" in r.path} == {"/news/*"}
 
 
+def test_numbered_sections_are_told_apart(spark):
+    urls = [(f"http://talk.com/forum/{n}/{i}-{n}", n == 12) for n in range(10, 20) for i in range(30)]
+    rows = [(i, u, bad) for i, (u, bad) in enumerate(urls)] + [(999, "http://talk.com/forum/12/99-12", None)]
+    df = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
+    got = filter_urls(df, df, {}).collect()
+    assert len(got) == len(rows) and all((r.verdict == "block") == ("/forum/12/" in r.path) for r in got)
+    assert len({r.template for r in got if "/forum/12/" not in r.path}) == 1
+
+
+def test_a_few_bad_pages_count_for_their_section(spark):
+    clean = [(f"http://big.com/news/a{i}x", False) for i in range(1000)]
+    mixed = [(f"http://big.com/mixed/b{i}y", i % 10 < 8) for i in range(60)]
+    rows = [(i, u, bad) for i, (u, bad) in enumerate(clean + mixed + [("http://big.com/mixed/b99y", None)])]
+    df = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
+    assert all((r.verdict == "block") == ("/mixed/" in r.path) for r in filter_urls(df, df, {}).collect())
+
+
 def test_templates_need_no_window_over_a_host(spark):
     urls = spark.createDataFrame([("a.org", "/x/1", True)], "host string, path string, bad boolean")
     assert "Window" not in path_templates(urls)._jdf.queryExecution().optimizedPlan().toString()
