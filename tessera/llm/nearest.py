@@ -64,11 +64,21 @@ class Buckets:
         own = np.floor(at)
         edges = own[:, None] + np.arange(-_REACH, _REACH + 2) - at[:, None]
         below = (1 + _erf(edges / (spread * sqrt(2)))) / 2
-        odds, cells = np.ones(1), np.zeros((1, 0), np.int64)
-        for i, line in enumerate(np.diff(below, axis=1)):
-            near = np.flatnonzero(line > 1e-4)
-            odds = (odds[:, None] * line[near]).ravel()
-            cells = np.column_stack([np.repeat(cells, len(near), axis=0), np.tile(own[i] + near - _REACH, len(cells))])
+        lines = np.diff(below, axis=1)
+        likeliest = lines.max(axis=1)
+        least, complete = float(likeliest.prod()), False
+        while not complete:
+            # Only buckets with odds of ``least`` or more are listed, as there may be millions of others.
+            least, complete = least / 128, True
+            odds, cells = np.ones(1), np.zeros((1, 0), np.int64)
+            for i, line in enumerate(lines):
+                near = np.flatnonzero(line > 1e-4)
+                joint = odds[:, None] * line[near]
+                enough = joint * likeliest[i + 1 :].prod() >= least
+                complete &= bool(enough.all())
+                row, column = np.nonzero(enough)
+                odds, cells = joint[row, column], np.column_stack([cells[row], own[i] + near[column] - _REACH])
+            complete |= odds.sum() > chance
         order = np.argsort(-odds, kind="stable")
         enough = np.searchsorted(np.cumsum(odds[order]), chance) + 1
         return self._place(table, cells[order[:enough]])
