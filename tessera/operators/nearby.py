@@ -90,7 +90,8 @@ def best_sites(reached: DataFrame, k: int) -> list[tuple[int, int, int, int]]:
     """
     if k < 1:
         raise ValueError("k must be >= 1")
-    reached = cut_lineage(reached)
+    # Dealt anew, as every pass would otherwise read the many small partitions of a union.
+    reached = cut_lineage(reached.repartition("visitor", "site"))
     chosen: list[tuple[int, int, int, int]] = []
     while len(chosen) < k:
         known = reached.where(F.col("site").isin([c[1] for c in chosen])).select("visitor").distinct().withColumn("known", F.lit(True))
