@@ -1,4 +1,4 @@
-"""Least distance between shapes given as edge lists, with numpy over Arrow batches.
+"""Least distance between shapes given as edge lists, with numpy.
 
 A pair of shapes with m and n edges has m * n edge pairs, most of them far apart.  The distance
 between two vertices bounds the answer from above, and an edge whose box lies farther than that
@@ -7,19 +7,7 @@ from the other shape's box can't take part in it, so only a few edges are compar
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
-
-from tessera.functions.geometry import flat_edges
-
-# Ship this module's code with the UDF, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Edge pairs compared at a time.
 _PAIRS = 1 << 18
@@ -67,13 +55,3 @@ def edges_dist2(a: np.ndarray, b: np.ndarray) -> float:
         if best == 0 or (across & (_side(part, b[:, 0], b[:, 1]) * _side(part, b[:, 2], b[:, 3]) < 0).T).any():
             return 0.0
     return best
-
-
-@pandas_udf(DoubleType())
-def _dist2(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([edges_dist2(x.reshape(-1, 4), y.reshape(-1, 4)) for x, y in zip(a, b, strict=True)], dtype=float)
-
-
-def boundary_dist2(a: Column, b: Column) -> Column:
-    """Squared least distance between the edges of two packed shapes."""
-    return _dist2(flat_edges(a), flat_edges(b))
