@@ -410,13 +410,11 @@ def join_point_rect(spark, data_dir):
 
 
 def join_line_rect(spark, data_dir):
-    pairs = joins.intersects_join(road_shapes(spark, data_dir), _rect_boxes(spark, data_dir), "line", "polygon")
-    return _count_per(pairs, "l_id", "road_id", "n_rects")
+    return joins.count_join(road_shapes(spark, data_dir), _rect_boxes(spark, data_dir), "line", "polygon").toDF("road_id", "n_rects")
 
 
 def rects_parks_join_job(spark, data_dir):
-    pairs = joins.intersects_join(_rect_boxes(spark, data_dir), park_shapes(spark, data_dir), "polygon", "polygon")
-    return _count_per(pairs, "r_id", "park_id", "n_rects")
+    return joins.count_join(park_shapes(spark, data_dir), _rect_boxes(spark, data_dir), "polygon", "polygon").toDF("park_id", "n_rects")
 
 
 def join_rect_rect(spark, data_dir):
