@@ -1,8 +1,10 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from tessera.functions import pairs as P
 from tessera.operators import blocks, joins
 from tessera.sources import layers as L
 
@@ -39,3 +41,22 @@ def test_crowded_cells_lose_and_repeat_no_pair_however_they_are_cut(spark, monke
     assert set(found) == {(p, rank) for p in near for rank in (1, 2, 3)}
     zeros = {(p, n + 1): t for p, best in near.items() for n, (d2, t) in enumerate(best) if d2 == 0}
     assert zeros.items() <= found.items()
+
+
+def _made_up_shapes(rings):
+    edges = [np.column_stack([r[:-1], r[1:]]) for r in rings]
+    sizes = np.array([len(e) for e in edges])
+    box = np.array([[*r.min(axis=0), *r.max(axis=0)] for r in rings])
+    return P.Shapes(np.concatenate(edges), sizes, np.ones(len(rings), int), box)
+
+
+def test_points_are_compared_with_few_edges_of_a_long_line(monkeypatch):
+    steps = np.linspace(0, 60, 3001)
+    line = _made_up_shapes([np.column_stack([steps, np.sin(steps)])])
+    at = np.concatenate([[[steps[k], np.sin(steps[k])] for k in range(0, 3000, 50)], np.column_stack([np.linspace(1, 59, 140), np.zeros(140)])])
+    points = _made_up_shapes([np.array([p, p]) for p in at])
+    looked_at, spread = [], P.spread
+    monkeypatch.setattr(P, "spread", lambda at, n: looked_at.append(int(np.sum(n))) or spread(at, n))
+    met = P.meet(points, np.arange(200), line, np.zeros(200, int), "point", "line")
+    assert met[:60].all() and not met[60:].any()
+    assert sum(looked_at) < 200 * 3000 / 10
