@@ -60,3 +60,16 @@ def test_points_are_compared_with_few_edges_of_a_long_line(monkeypatch):
     met = P.meet(points, np.arange(200), line, np.zeros(200, int), "point", "line")
     assert met[:60].all() and not met[60:].any()
     assert sum(looked_at) < 200 * 3000 / 10
+
+
+def test_edges_apart_are_not_tested_for_crossing(monkeypatch):
+    turn = np.linspace(0, 2 * np.pi, 41)
+    ring = np.column_stack([np.cos(turn), np.sin(turn)])
+    ring[-1] = ring[0]
+    a, b = _made_up_shapes([ring]), _made_up_shapes([ring + [2.5, 0], ring + [1.5, 0], ring * 0.5])
+    tested, crossing = [], P._crossing
+    monkeypatch.setattr(P, "_crossing", lambda a, e, b, f, touching: tested.append(len(e)) or crossing(a, e, b, f, touching))
+    one, none = np.zeros(1, int), np.zeros(2, int)
+    assert P.dist2(a, one, b, one, "polygon", "polygon") == pytest.approx([0.25])
+    assert sum(tested) == 0
+    assert P.dist2(a, none, b, np.array([1, 2]), "polygon", "polygon").tolist() == [0, 0]
