@@ -73,3 +73,14 @@ def test_edges_apart_are_not_tested_for_crossing(monkeypatch):
     assert P.dist2(a, one, b, one, "polygon", "polygon") == pytest.approx([0.25])
     assert sum(tested) == 0
     assert P.dist2(a, none, b, np.array([1, 2]), "polygon", "polygon").tolist() == [0, 0]
+
+
+def test_length_of_a_long_line_looks_at_few_edges_of_a_long_ring(monkeypatch):
+    steps, turn = np.linspace(-2, 2, 1001), np.linspace(0, 2 * np.pi, 1001)
+    line = _made_up_shapes([np.column_stack([steps, np.zeros(1001)])])
+    ring = _made_up_shapes([np.column_stack([np.cos(turn), np.sin(turn)])])
+    looked_at, spread = [], P.spread
+    monkeypatch.setattr(P, "spread", lambda at, n: looked_at.append(int(np.sum(n))) or spread(at, n))
+    _, _, length = P.lengths_inside()(line, np.zeros(1, int), ring, np.zeros(1, int))
+    assert length == pytest.approx([2.0])
+    assert sum(looked_at) < 1000 * 1000 / 10
