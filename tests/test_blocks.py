@@ -84,3 +84,11 @@ def test_length_of_a_long_line_looks_at_few_edges_of_a_long_ring(monkeypatch):
     _, _, length = P.lengths_inside()(line, np.zeros(1, int), ring, np.zeros(1, int))
     assert length == pytest.approx([2.0])
     assert sum(looked_at) < 1000 * 1000 / 10
+
+
+def test_polygon_away_from_the_edges_of_another_is_covered_without_cutting_edges(monkeypatch):
+    square = np.array([[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]], float)
+    a, b = _made_up_shapes([square * 0.1 + 0.5, square * 0.1 + 2]), _made_up_shapes([square])
+    monkeypatch.setattr(P, "parts_cover", lambda *parts: pytest.fail("edges were cut"))
+    i, j, _ = P.covered()(a, np.arange(2), b, np.zeros(2, int))
+    assert (i.tolist(), j.tolist()) == ([0], [0])
