@@ -92,3 +92,12 @@ def test_polygon_away_from_the_edges_of_another_is_covered_without_cutting_edges
     monkeypatch.setattr(P, "parts_cover", lambda *parts: pytest.fail("edges were cut"))
     i, j, _ = P.covered()(a, np.arange(2), b, np.zeros(2, int))
     assert (i.tolist(), j.tolist()) == ([0], [0])
+
+
+def test_polygon_inside_many_others_is_measured_once(monkeypatch):
+    square = np.array([[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]], float)
+    a, b = _made_up_shapes([square * 0.1 + 0.5]), _made_up_shapes([square * (1 + k) for k in range(30)])
+    measured, area = [], P.overlap_area
+    monkeypatch.setattr(P, "overlap_area", lambda *shapes: measured.append(1) or area(*shapes))
+    _, _, shared = P.shared_areas()(a, np.zeros(30, int), b, np.arange(30))
+    assert shared == pytest.approx([0.01] * 30) and len(measured) == 1
