@@ -52,3 +52,10 @@ def test_lonlat(spark):
     got = [(r.p.lon, r.p.lat, r.p.reason is None) for r in df.collect()]
     ok = [g[:2] for g in got if g[2]]
     assert ok == [(1.5, 2.0), (3.0, 4.0), (0.0, 0.0), (10.0, 2.0)]
+
+
+def test_sound_positions_get_the_answer_of_the_full_search(spark):
+    texts = ["1.5,2", " 3 ,\t4 ", "-180,90", "180.1,0", "1e1,-2E0", "1e999,2", ".5,1", "1,2\n", "1 ,2,", "nan,1", "5", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    short, full = (df.select(f(F.col("s")).alias("p")).select("p.*").collect() for f in (W.parse_lonlat, W._judged))
+    assert short == full and sum(r.reason is None for r in short) == 5
