@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from tessera.functions import wkt as W
+from tessera.functions.validity import shape_problems
 from tessera.sources import layers as L
 
 
@@ -59,3 +60,13 @@ def test_sound_positions_get_the_answer_of_the_full_search(spark):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     short, full = (df.select(f(F.col("s")).alias("p")).select("p.*").collect() for f in (W.parse_lonlat, W._judged))
     assert short == full and sum(r.reason is None for r in short) == 5
+
+
+def test_shapes_of_a_batch_are_checked_apart():
+    square, bow, far = [(0, 0), (4, 0), (4, 4), (0, 4), (0, 0)], [(0, 0), (4, 4), (4, 0), (0, 4), (0, 0)], [(5, 5), (6, 5), (6, 6), (5, 5)]
+    shapes = [[[square]], [[bow]], None, [[square, far]], [[far], [square, far], [bow]], [[square], [square]]]
+    rings = [shape and [ring for part in shape for ring in part] for shape in shapes]
+    x, y = ([r and [v[k] for ring in r for v in ring] for r in rings] for k in (0, 1))
+    found = shape_problems(x, y, [r and [len(ring) for ring in r] for r in rings], [s and [len(part) for part in s] for s in shapes])
+    crossing, outside = "shape: ring edges cross or touch", "shape: hole outside its shell"
+    assert found == [None, crossing, None, outside, outside, None]
