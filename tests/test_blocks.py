@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.functions import pairs as P
 from tessera.operators import blocks, joins
@@ -101,3 +102,9 @@ def test_polygon_inside_many_others_is_measured_once(monkeypatch):
     monkeypatch.setattr(P, "overlap_area", lambda *shapes: measured.append(1) or area(*shapes))
     _, _, shared = P.shared_areas()(a, np.zeros(30, int), b, np.arange(30))
     assert shared == pytest.approx([0.01] * 30) and len(measured) == 1
+
+
+def test_one_crowded_cell_is_shared_by_several_tasks(spark):
+    points = L.point_shapes(spark.range(2000).selectExpr("id", "0.01 + id / 1e6 x", "0.01D y"), "id")
+    tasks = joins.intersects_join(points, points, "point", "point").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(n for _, n in tasks) == 2000
