@@ -108,3 +108,12 @@ def test_one_crowded_cell_is_shared_by_several_tasks(spark):
     points = L.point_shapes(spark.range(2000).selectExpr("id", "0.01 + id / 1e6 x", "0.01D y"), "id")
     tasks = joins.intersects_join(points, points, "point", "point").groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) > 1 and sum(n for _, n in tasks) == 2000
+
+
+def test_layer_joined_with_itself_is_written_once(spark, monkeypatch):
+    a, shapes = _squares(spark, 3, 50)
+    written, packed = [], blocks._packed
+    monkeypatch.setattr(blocks, "_packed", lambda *args: written.append(1) or packed(*args))
+    pairs = [tuple(r) for r in joins.self_intersects_join(shapes, "polygon").collect()]
+    assert sorted(pairs) == [(p[0], q[0]) for p in a for q in a if p[0] < q[0] and _gap2(p, q) == 0]
+    assert len(written) == 1
