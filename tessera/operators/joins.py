@@ -117,6 +117,14 @@ def self_intersects_join(shapes: DataFrame, kind: str, side: float = DEFAULT_SID
     return block_join(shapes, shapes, P.ordered(P.meeting(kind, kind)), side=side).toDF("left_id", "right_id")
 
 
+def self_links(shapes: DataFrame, kind: str, side: float = DEFAULT_SIDE) -> DataFrame:
+    """``(left_id, right_id)``: links whose chains join the same shapes as those of ``self_intersects_join``.
+
+    Every pair is tested, but crowded places, where nearly all shapes meet, give a few links per shape instead of all pairs.
+    """
+    return block_join(shapes, shapes, P.linking(P.ordered(P.meeting(kind, kind))), side=side).toDF("left_id", "right_id")
+
+
 def nearest_segment_within(points: DataFrame, segments: DataFrame, d: float) -> DataFrame:
     """``id, segment, dist2``: for each point the segment first by (dist2, id), for points with one at distance ``<= d``."""
     if d < 0:

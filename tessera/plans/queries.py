@@ -666,8 +666,9 @@ def cost_split_tiles(spark, data_dir, side: float = 1.0, max_cost: float | None
 
 def overlapping_park_groups(spark, data_dir):
     """Parks linked through chains of intersecting parks, with the least id and the size of their group."""
-    ids = parks(spark, data_dir).select("park_id")
-    roots = connected_components(join_polygon_polygon(spark, data_dir))
+    park_rows = _load(spark, data_dir, "parks")["parks"].accepted
+    ids = park_rows.select("park_id")
+    roots = connected_components(joins.self_links(L.polygon_shapes(park_rows, "park_id"), "polygon"))
     member = ids.join(roots, ids.park_id == roots.node, "left").select("park_id", F.coalesce("root", "park_id").alias("group_id"))
     sizes = member.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return member.join(sizes, "group_id").select("park_id", "group_id", "group_size")
